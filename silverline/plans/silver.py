@@ -33,9 +33,9 @@ def raw_to_silver_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_to_silver(read_raw_customer(spark, tables_dir))
 
 
-# DuckDB statement of the valid, cleaned and filled versions (names separate).
-CLEAN_VERSIONS_SQL = """
-SELECT CAST(customer_id AS INTEGER) AS customer_id,
+def _clean_versions_sql(key: str) -> str:
+    return f"""
+SELECT {key} AS customer_id,
        coalesce(trim(first_name, ' '), 'Unknown') AS first_name,
        coalesce(trim(last_name, ' '), 'Unknown') AS last_name,
        coalesce(lower(trim(email, ' ')), 'Unknown') AS email,
@@ -48,14 +48,30 @@ FROM raw_customer
 WHERE customer_id IS NOT NULL AND created_at IS NOT NULL AND phone IS NOT NULL
 """
 
+
+# DuckDB statement of the valid, cleaned and filled versions (names separate).
+CLEAN_VERSIONS_SQL = _clean_versions_sql("CAST(customer_id AS INTEGER)")
+
+# The same with the 64-bit raw key, for reports on the raw table.
+CLEAN_VERSIONS_WIDE_SQL = _clean_versions_sql("customer_id")
+
 # Ordering of one customer's versions: newest first, then the tie rule.
 VERSION_ORDER_SQL = "created_at DESC, first_name, last_name, email, phone, address, city, country"
 
-# DuckDB statement of the silver table.
-SILVER_CUSTOMER_SQL = f"""
-WITH valid AS ({CLEAN_VERSIONS_SQL})
+# The cleaned tuple compared by the tie rule.
+CLEANED_TUPLE_SQL = "row(first_name, last_name, email, phone, address, city, country)"
+
+SILVER_SELECT_SQL = f"""
 SELECT customer_id, email, phone, address, city, country, created_at,
        first_name || ' ' || last_name AS full_name
 FROM valid
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {VERSION_ORDER_SQL}) = 1
 """
+
+# DuckDB statement of the silver table.
+SILVER_CUSTOMER_SQL = f"WITH valid AS ({CLEAN_VERSIONS_SQL}) {SILVER_SELECT_SQL}"
+
+
+def with_silver(body: str) -> str:
+    """A DuckDB statement over ``silver`` (and ``valid``) views of raw_customer."""
+    return f"WITH valid AS ({CLEAN_VERSIONS_SQL}), silver AS ({SILVER_SELECT_SQL}) {body}"
