@@ -33,7 +33,8 @@ def raw_to_silver_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_to_silver(read_raw_customer(spark, tables_dir))
 
 
-def _clean_versions_sql(key: str) -> str:
+def clean_versions_sql(key: str = "CAST(customer_id AS INTEGER)", table: str = "raw_customer", extra_where: str = "TRUE") -> str:
+    """DuckDB statement of the cleaned, filled valid versions of ``table``."""
     return f"""
 SELECT {key} AS customer_id,
        coalesce(trim(first_name, ' '), 'Unknown') AS first_name,
@@ -44,16 +45,16 @@ SELECT {key} AS customer_id,
        coalesce(trim(city, ' '), 'Unknown') AS city,
        coalesce(trim(country, ' '), 'Unknown') AS country,
        created_at
-FROM raw_customer
-WHERE customer_id IS NOT NULL AND created_at IS NOT NULL AND phone IS NOT NULL
+FROM {table}
+WHERE customer_id IS NOT NULL AND created_at IS NOT NULL AND phone IS NOT NULL AND {extra_where}
 """
 
 
 # DuckDB statement of the valid, cleaned and filled versions (names separate).
-CLEAN_VERSIONS_SQL = _clean_versions_sql("CAST(customer_id AS INTEGER)")
+CLEAN_VERSIONS_SQL = clean_versions_sql()
 
 # The same with the 64-bit raw key, for reports on the raw table.
-CLEAN_VERSIONS_WIDE_SQL = _clean_versions_sql("customer_id")
+CLEAN_VERSIONS_WIDE_SQL = clean_versions_sql("customer_id")
 
 # Ordering of one customer's versions: newest first, then the tie rule.
 VERSION_ORDER_SQL = "created_at DESC, first_name, last_name, email, phone, address, city, country"

@@ -47,3 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared checkpoint folder."""
+    checkpoint_root(spark)
