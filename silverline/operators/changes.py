@@ -61,9 +61,14 @@ def set_aside_changes(delta: DataFrame) -> DataFrame:
     return delta.where(op.isNull() | F.col(KEY).isNull() | ~op.isin(*UPSERT_OPS, DELETE_OP))
 
 
+def latest_state(versions: DataFrame) -> DataFrame:
+    """Newest version per key; a delete wins a tie; tombstones are kept."""
+    return keep_latest(versions.select(*STATE_COLUMNS), tie_breakers=STATE_TIE_BREAKERS)
+
+
 def merge_state(state: DataFrame, versions: DataFrame) -> DataFrame:
-    """Newest version per key over both inputs; tombstones are kept."""
-    return keep_latest(state.select(*STATE_COLUMNS).unionByName(versions.select(*STATE_COLUMNS)), tie_breakers=STATE_TIE_BREAKERS)
+    """Newest version per key over both inputs."""
+    return latest_state(state.select(*STATE_COLUMNS).unionByName(versions.select(*STATE_COLUMNS)))
 
 
 def silver_from_state(state: DataFrame) -> DataFrame:
