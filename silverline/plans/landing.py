@@ -58,7 +58,8 @@ def _unquote_sql(v: str) -> str:
 
 
 _PARSED_CTE = f"""
-d AS (SELECT file_name, line_no, any_value(line) AS line FROM landing_lines GROUP BY 1, 2),
+d AS (SELECT file_name, line_no, line FROM landing_lines
+      QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line) = 1),
 s AS (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS x FROM d),
 t AS (SELECT file_name, line_no, line,
              CASE WHEN line_no = 1 AND starts_with(x, chr(65279)) THEN substring(x, 2) ELSE x END AS txt FROM s),

@@ -11,7 +11,7 @@ quantifiers, so a long line costs linear time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from silverline.schemas import EXPORT_HEADER
@@ -33,8 +33,14 @@ BAD_CREATED_AT = "bad_created_at"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); a re-landed file repeats its lines."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no); a re-landed file repeats its lines.
+
+    Should two deliveries disagree, the line of the earliest delivery wins
+    (then the smaller text), as when files are taken at their first landing.
+    The ``row_number() == 1`` form keeps a partial limit before the shuffle.
+    """
+    first = Window.partitionBy("file_name", "line_no").orderBy(F.col("landed_at").asc(), F.col("line").asc())
+    return lines.withColumn("_delivery", F.row_number().over(first)).where(F.col("_delivery") == 1).drop("_delivery")
 
 
 def _strip(line: Column, line_no: Column) -> Column:
