@@ -22,8 +22,11 @@ KEY = "customer_id"
 DELETE_FLAG = "is_delete"
 STATE_COLUMNS = [KEY, "created_at", DELETE_FLAG] + TEXT_COLUMNS
 
-# Among versions at a key's newest time a delete wins, then the tie rule.
-STATE_TIE_BREAKERS: list[str | Column] = [F.col(DELETE_FLAG).desc()] + list(TEXT_COLUMNS)
+
+def state_tie_breakers() -> list[str | Column]:
+    """Among versions at a key's newest time a delete wins, then the tie rule."""
+    return [F.col(DELETE_FLAG).desc()] + list(TEXT_COLUMNS)
+
 
 UPSERT_OPS = ("c", "u")
 DELETE_OP = "d"
@@ -63,7 +66,7 @@ def set_aside_changes(delta: DataFrame) -> DataFrame:
 
 def latest_state(versions: DataFrame) -> DataFrame:
     """Newest version per key; a delete wins a tie; tombstones are kept."""
-    return keep_latest(versions.select(*STATE_COLUMNS), tie_breakers=STATE_TIE_BREAKERS)
+    return keep_latest(versions.select(*STATE_COLUMNS), tie_breakers=state_tie_breakers())
 
 
 def merge_state(state: DataFrame, versions: DataFrame) -> DataFrame:
