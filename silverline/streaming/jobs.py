@@ -178,9 +178,9 @@ def change_volume_result(spark: SparkSession, target: str, flush: bool = True) -
 def run_landing_to_raw(spark: SparkSession, lines_path: str, target: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest landed export files once per file name.
 
-    A file is taken at its earliest delivery; a name already taken by an
-    earlier batch is ignored when it lands again. Good rows, quarantined
-    lines and the names taken are written under the batch id.
+    A file is taken at its earliest delivery (name and landing time); a
+    name already taken is ignored when it lands again. Good rows,
+    quarantined lines and the names taken are written under the batch id.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -191,15 +191,19 @@ def run_landing_to_raw(spark: SparkSession, lines_path: str, target: str, checkp
             if int(d[3:]) < batch_id and fs.is_complete(spark_, f"{target}/taken/{d}")
         ]
         first = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-        lines = batch.join(first, ["file_name", "landed_at"])
         if taken_dirs:
-            taken = spark_.read.parquet(*taken_dirs).select("file_name")
-            lines = lines.join(taken, "file_name", "left_anti")
-            first = first.join(taken, "file_name", "left_anti")
+            # A name keeps the delivery that took it, even when that
+            # delivery's lines span several batches.
+            taken = spark_.read.parquet(*taken_dirs).select("file_name", "landed_at")
+            new = first.join(taken.select("file_name"), "file_name", "left_anti")
+            accepted = new.unionByName(taken)
+        else:
+            new = accepted = first
+        lines = batch.join(accepted, ["file_name", "landed_at"])
         parsed = landing.parse_lines(lines).cache()
         landing.good_rows(parsed).write.mode("overwrite").parquet(f"{target}/rows/id={batch_id}")
         landing.quarantine(parsed).write.mode("overwrite").parquet(f"{target}/quarantine/id={batch_id}")
-        first.write.mode("overwrite").parquet(f"{target}/taken/id={batch_id}")
+        new.write.mode("overwrite").parquet(f"{target}/taken/id={batch_id}")
         parsed.unpersist()
 
     stream = read_stream(spark, lines_path, LANDING_LINES_SCHEMA, max_files_per_trigger)
