@@ -249,6 +249,22 @@ def schema_rows(schema: T.StructType) -> list[tuple[str, str, bool]]:
     return [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields]
 
 
+INSPECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("data_type", T.StringType()),
+        T.StructField("nullable", T.BooleanType()),
+    ]
+)
+
+
+def inspect_schema(df: DataFrame) -> DataFrame:
+    """The name, type and nullability of each column, one row per column.
+
+    Built from the plan's schema, so no rows of ``df`` are read."""
+    return df.sparkSession.createDataFrame(schema_rows(df.schema), INSPECTED_SCHEMA)
+
+
 def check_schema(actual: T.StructType, declared: T.StructType = RAW_CUSTOMER_SCHEMA) -> list[tuple]:
     """Compare an actual schema with the declared one, names case-insensitive."""
     expected = {f.name.lower(): f for f in declared.fields}
