@@ -111,7 +111,7 @@ def silver_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 # ---- event-time lateness -----------------------------------------------------
 
 HOUR_MICROS = 3_600_000_000
-MAX_BUCKETS = 100_000
+MAX_BUCKETS = 1_000
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -120,33 +120,54 @@ def micros(c: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(EPOCH)), c)
 
 
-def with_watermark(df: DataFrame, arrival: str = "ingested_at", event: str = "created_at", delay_hours: int = 24, carried_max: Column | None = None) -> DataFrame:
+def _quantile_buckets(instants: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Add ``_b``: the index of the approximate-quantile bucket of ``column``.
+
+    At most ``buckets - 1`` split points reach the driver; the binary search
+    runs in the JVM (``Bucketizer``).
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({float(v) for v in instants.approxQuantile(column, probs, 1.0 / (4 * buckets))}) or [0.0]
+    splits = [float("-inf")] + cuts + [float("inf")]
+    as_double = instants.withColumn("_t_double", F.col(column).cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_t_double", outputCol="_b_double", handleInvalid="keep")
+    return bucketizer.transform(as_double).withColumn("_b", F.col("_b_double").cast("int")).drop("_t_double", "_b_double")
+
+
+def with_watermark(df: DataFrame, arrival: str = "ingested_at", event: str = "created_at", delay_hours: int = 24, carried_max: Column | None = None, buckets: int = MAX_BUCKETS) -> DataFrame:
     """Add ``watermark``: the greatest event time among rows that arrived
     strictly earlier, minus the delay (NULL when nothing arrived earlier).
 
-    Arrival times are cut into fixed-width buckets (at most ``MAX_BUCKETS``,
-    at least an hour wide). Each bucket computes an exclusive running
-    maximum over its own rows; a bounded per-bucket prefix table supplies
-    the maximum of all earlier buckets. ``carried_max`` adds the maximum of
-    rows seen before ``df`` (for micro-batches).
+    The running maximum over arrival order is computed without sending all
+    rows to one task:
+
+    1. reduce to one row per distinct arrival instant (its greatest event
+       time), so copies and bursts at one instant collapse;
+    2. cut the instants into approximate-quantile buckets of equal size;
+    3. per bucket, an exclusive running maximum over its instants; a
+       prefix over the per-bucket maxima (at most ``buckets`` rows,
+       broadcast) adds everything before the bucket;
+    4. join the rows back on their instant.
+
+    ``carried_max`` adds the greatest event time of rows seen before ``df``
+    (for micro-batches).
     """
-    t = micros(F.col(arrival))
-    bounds = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    width = F.greatest(F.lit(HOUR_MICROS), F.ceil((bounds.select("hi").scalar() - lo + 1) / F.lit(MAX_BUCKETS))).cast("long")
-    keyed = df.withColumn("_t", t).withColumn("_b", F.floor((F.col("_t") - lo) / width).cast("long"))
-    within = Window.partitionBy("_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_in_bucket", F.max(event).over(within))
-    per_bucket = keyed.groupBy("_b").agg(F.max(event).alias("_bucket_max"))
+    keyed = df.withColumn("_t", micros(F.col(arrival)))
+    instants = keyed.groupBy("_t").agg(F.max(event).alias("_m"))
+    instants = _quantile_buckets(instants, "_t", buckets)
+    within = Window.partitionBy("_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    instants = instants.withColumn("_in_bucket", F.max("_m").over(within))
+    per_bucket = instants.groupBy("_b").agg(F.max("_m").alias("_bucket_max"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_b", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
-    joined = keyed.join(F.broadcast(prefix), "_b", "left")
+    instants = instants.join(F.broadcast(prefix), "_b", "left")
     best = F.greatest(F.col("_in_bucket"), F.col("_before_bucket"))
     if carried_max is not None:
         best = F.greatest(best, carried_max)
-    return joined.withColumn("watermark", F.timestamp_add("HOUR", F.lit(-delay_hours), best)).drop(
-        "_t", "_b", "_in_bucket", "_before_bucket"
-    )
+    marks = instants.select("_t", F.timestamp_add("HOUR", F.lit(-delay_hours), best).alias("watermark"))
+    return keyed.join(marks, "_t", "left").drop("_t")
 
 
 def late_changes(unique: DataFrame, delay_hours: int = 24) -> DataFrame:
