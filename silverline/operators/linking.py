@@ -16,6 +16,8 @@ and the loop runs until no label changes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from silverline.session import ensure_checkpoint_dir
 
 KEY = "customer_id"
 
+log = logging.getLogger(__name__)
+
 
 def contact_incidence(silver: DataFrame) -> DataFrame:
     """(customer_id, contact) rows for the contacts that link customers."""
@@ -49,7 +53,9 @@ def connected_labels(incidence: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = _shared_contacts(incidence).checkpoint()
     labels = edges.select(KEY).distinct().withColumn("label", F.col(KEY)).checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         contact_min = edges.join(labels, KEY).groupBy("contact").agg(F.min("label").alias("label"))
         spread = edges.join(contact_min, "contact").groupBy(KEY).agg(F.min("label").alias("label"))
         target = spread.select(F.col(KEY).alias("_node"), F.col("label").alias("_target_label"))
@@ -59,6 +65,7 @@ def connected_labels(incidence: DataFrame) -> DataFrame:
         new_labels = jumped.checkpoint()
         changed = new_labels.alias("n").join(labels.alias("o"), KEY).where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new_labels
+        log.info("linking round %d: labels %s", rounds, "changed" if changed else "stable")
         if changed == 0:
             return labels
 

@@ -93,10 +93,10 @@ LANDING_QUARANTINE_SQL = f"WITH {_PARSED_CTE} SELECT file_name, line_no, line, r
 
 LANDING_TO_SILVER_SQL = f"""
 WITH {_PARSED_CTE},
-raw_customer AS (
-  SELECT customer_id, first_name, last_name, email, phone, address, city, country, created_at FROM main.raw_customer
+all_versions AS (
+  SELECT customer_id, first_name, last_name, email, phone, address, city, country, created_at FROM raw_customer
   UNION ALL
   SELECT customer_id, first_name, last_name, email, phone, address, city, country, created_at FROM good),
-valid AS ({clean_versions_sql(extra_where="customer_id <= 2147483647")})
+valid AS ({clean_versions_sql(table="all_versions", extra_where="customer_id <= 2147483647")})
 {SILVER_SELECT_SQL}
 """
