@@ -57,16 +57,20 @@ def _unquote_sql(v: str) -> str:
                     WHEN {v} = '' THEN NULL ELSE {v} END"""
 
 
-_PARSED_CTE = f"""
-d AS (SELECT file_name, line_no, line FROM landing_lines
-      QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line) = 1),
+_DEDUP_LINES = """SELECT file_name, line_no, line, landed_at FROM landing_lines
+      QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line) = 1"""
+
+
+def _parsed_cte(lines: str = _DEDUP_LINES) -> str:
+    return f"""
+d AS ({lines}),
 s AS (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS x FROM d),
-t AS (SELECT file_name, line_no, line,
+t AS (SELECT file_name, line_no, line, landed_at,
              CASE WHEN line_no = 1 AND starts_with(x, chr(65279)) THEN substring(x, 2) ELSE x END AS txt FROM s),
 kept AS (SELECT * FROM t WHERE trim(txt, ' ') <> '' AND NOT (line_no = 1 AND txt = '{landing.HEADER_LINE}')),
 f AS (SELECT *, regexp_full_match(txt, '{_LINE_RE2}') AS ok FROM kept),
 g AS (SELECT *, CASE WHEN ok THEN regexp_extract_all(',' || txt, '{_FIELDS_RE2}', 1) END AS fs FROM f),
-v AS (SELECT file_name, line_no, line, ok,
+v AS (SELECT file_name, line_no, line, landed_at, ok,
              {", ".join(f"{_unquote_sql(f'fs[{i + 1}]')} AS {c}" for i, c in enumerate(RAW_VERSION_COLUMNS))}
       FROM g),
 r AS (SELECT *,
@@ -87,6 +91,9 @@ good AS (
   FROM r WHERE reason IS NULL)
 """
 
+
+_PARSED_CTE = _parsed_cte()
+
 INGEST_LANDING_FILES_SQL = f"WITH {_PARSED_CTE} SELECT * FROM good"
 
 LANDING_QUARANTINE_SQL = f"WITH {_PARSED_CTE} SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL"
@@ -100,3 +107,62 @@ all_versions AS (
 valid AS ({clean_versions_sql(table="all_versions", extra_where="customer_id <= 2147483647")})
 {SILVER_SELECT_SQL}
 """
+
+
+def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed delivery of a file: its lines, how many were
+    skipped, parsed or quarantined (by reason), how many times the file
+    landed, and whether this delivery is the one taken (the earliest)."""
+    lines = read_landing_lines(spark, tables_dir)
+    delivery = ["file_name", "landed_at"]
+    totals = lines.groupBy(*delivery).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(landing.is_skipped(F.col("line"), F.col("line_no"))).alias("skipped_lines"),
+    )
+    reason = F.col("reason")
+    parsed = landing.parse_lines(lines, dedup=False, keep=["landed_at"]).groupBy(*delivery).agg(
+        F.count_if(reason.isNull()).alias("good_lines"),
+        F.count_if(reason == F.lit(landing.MALFORMED)).alias("malformed_lines"),
+        F.count_if(reason == F.lit(landing.BAD_CUSTOMER_ID)).alias("bad_customer_id_lines"),
+        F.count_if(reason == F.lit(landing.BAD_CREATED_AT)).alias("bad_created_at_lines"),
+    )
+    per_file = totals.groupBy("file_name").agg(
+        F.min("landed_at").alias("_first_landed_at"), F.count(F.lit(1)).alias("deliveries")
+    )
+    counts = ["good_lines", "malformed_lines", "bad_customer_id_lines", "bad_created_at_lines"]
+    return (
+        totals.join(parsed, delivery, "left")
+        .join(per_file, "file_name")
+        .select(
+            *delivery,
+            "lines",
+            "skipped_lines",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+            "deliveries",
+            (F.col("landed_at") == F.col("_first_landed_at")).alias("taken"),
+        )
+    )
+
+
+LANDING_FILE_SUMMARY_SQL = f"""
+WITH {_parsed_cte("SELECT file_name, line_no, line, landed_at FROM landing_lines")},
+totals AS (
+  SELECT file_name, landed_at, count(*) AS lines,
+         count(*) FILTER (WHERE trim(txt, ' ') = '' OR (line_no = 1 AND txt = '{landing.HEADER_LINE}')) AS skipped_lines
+  FROM t GROUP BY 1, 2),
+parsed AS (
+  SELECT file_name, landed_at,
+         count(*) FILTER (WHERE reason IS NULL) AS good_lines,
+         count(*) FILTER (WHERE reason = 'malformed') AS malformed_lines,
+         count(*) FILTER (WHERE reason = 'bad_customer_id') AS bad_customer_id_lines,
+         count(*) FILTER (WHERE reason = 'bad_created_at') AS bad_created_at_lines
+  FROM r GROUP BY 1, 2),
+per_file AS (SELECT file_name, min(landed_at) AS first_landed_at, count(*) AS deliveries FROM totals GROUP BY 1)
+SELECT t.file_name, t.landed_at, t.lines, t.skipped_lines,
+       coalesce(p.good_lines, 0) AS good_lines, coalesce(p.malformed_lines, 0) AS malformed_lines,
+       coalesce(p.bad_customer_id_lines, 0) AS bad_customer_id_lines,
+       coalesce(p.bad_created_at_lines, 0) AS bad_created_at_lines,
+       f.deliveries, t.landed_at = f.first_landed_at AS taken
+FROM totals t LEFT JOIN parsed p ON t.file_name = p.file_name AND t.landed_at = p.landed_at
+JOIN per_file f ON t.file_name = f.file_name
+"""

@@ -48,23 +48,32 @@ def _strip(line: Column, line_no: Column) -> Column:
     return F.when((line_no == 1) & no_cr.startswith(BOM), F.substring(no_cr, 2, 1 << 30)).otherwise(no_cr)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def is_skipped(line: Column, line_no: Column) -> Column:
+    """The header line, and lines empty or holding only spaces."""
+    text = _strip(line, line_no)
+    return (F.trim(text) == F.lit("")) | ((line_no == 1) & (text == F.lit(HEADER_LINE)))
+
+
+def parse_lines(lines: DataFrame, dedup: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Every non-skipped line with its parsed fields and its first failure.
 
     Columns: file_name, line_no, line (as stored), reason (NULL when good),
-    customer_id, the seven text fields, created_at.
+    customer_id, the seven text fields, created_at, then any ``keep``
+    columns of the input. With ``dedup`` a (file_name, line_no) counts once.
     """
+    keep = list(keep or [])
     text = _strip(F.col("line"), F.col("line_no"))
-    prepared = distinct_lines(lines).select("file_name", "line_no", "line", text.alias("_text"))
-    skipped = (F.trim(F.col("_text")) == F.lit("")) | ((F.col("line_no") == 1) & (F.col("_text") == F.lit(HEADER_LINE)))
-    kept = prepared.where(~skipped)
+    source = distinct_lines(lines) if dedup else lines
+    prepared = source.select("file_name", "line_no", "line", *keep, text.alias("_text"))
+    kept = prepared.where(~is_skipped(F.col("line"), F.col("line_no")))
     well_formed = F.col("_text").rlike(LINE_PATTERN)
     fields = F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELDS_PATTERN), 1))
-    with_fields = kept.select("file_name", "line_no", "line", well_formed.alias("_ok"), fields.alias("_fields"))
+    with_fields = kept.select("file_name", "line_no", "line", *keep, well_formed.alias("_ok"), fields.alias("_fields"))
     typed = with_fields.select(
         "file_name",
         "line_no",
         "line",
+        *keep,
         "_ok",
         *[_field_value_expr(i).alias(f"_v_{name}") for i, name in enumerate(EXPORT_HEADER)],
     )
@@ -97,6 +106,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(good, F.col("_key")).alias("customer_id"),
         *[F.col(f"_v_{c}").alias(c) for c in EXPORT_HEADER[1:-1]],
         F.when(good, F.col("_ts")).alias("created_at"),
+        *keep,
     )
     # Counting parsed and good lines also keeps later filters on ``reason``
     # above the parse: pushed below it, each filter would repeat the whole
