@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators import changes
 from silverline.plans.change_reports import unique_changes
-from silverline.plans.silver import SILVER_SELECT_SQL, VERSION_ORDER_SQL, clean_versions_sql, raw_to_silver, with_silver
+from silverline.plans.silver import clean_versions_sql, raw_to_silver, with_silver
 from silverline.sources.tables import read_customer_delta, read_raw_customer
 
 

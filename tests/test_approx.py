@@ -1,6 +1,5 @@
 """Approximate answers against exact brute force on the same tables."""
 
-from pyspark.sql import functions as F
 
 from silverline.plans import change_reports, raw_reports
 

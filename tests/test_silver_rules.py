@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from silverline.plans.silver import raw_to_silver
 from silverline.schemas import RAW_CUSTOMER_SCHEMA
