@@ -8,11 +8,35 @@ from pyspark.sql import functions as F
 from silverline.operators import changes
 from silverline.plans.change_reports import unique_changes
 from silverline.plans.silver import clean_versions_sql, raw_to_silver, with_silver
+from silverline.session import scratch_path
 from silverline.sources.tables import read_customer_delta, read_raw_customer
+from silverline.streaming.merge_log import MergeLog
+
+
+def apply_changes(spark: SparkSession, silver_folder: str, delta: DataFrame, initial_raw: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+    """Upsert and delete the feed's changes into the stored silver state.
+
+    Copies of a change count once; changes with a NULL op or key are set
+    aside under ``<silver_folder>/set_aside``. The state starts from
+    ``initial_raw`` when the folder holds none. Applying the same changes
+    again leaves the table unchanged: newest-version selection is
+    idempotent. Returns the silver rows after the merge.
+    """
+    log = MergeLog(spark, silver_folder)
+    if initial_raw is not None:
+        log.initialize(changes.latest_state(changes.state_from_raw(initial_raw)))
+    unique = unique_changes(delta)
+    if batch_id is None:
+        batch_id = log.next_batch_id()
+    changes.set_aside_changes(unique).write.mode("overwrite").parquet(f"{silver_folder}/set_aside/id={batch_id}")
+    log.write_batch(changes.change_versions(unique), batch_id)
+    return changes.silver_from_state(log.state())
 
 
 def merge_delta_into_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.merge_delta(read_raw_customer(spark, tables_dir), read_customer_delta(spark, tables_dir))
+    """Silver after the change feed, upserted into a stored silver table."""
+    folder = scratch_path(spark, "merge_delta_into_silver")
+    return apply_changes(spark, folder, read_customer_delta(spark, tables_dir), initial_raw=read_raw_customer(spark, tables_dir))
 
 
 _TEXT = "first_name, last_name, email, phone, address, city, country"

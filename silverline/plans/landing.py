@@ -23,6 +23,26 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.quarantine(landing.parse_lines(read_landing_lines(spark, tables_dir)))
 
 
+def ingest_landing(spark: SparkSession, lines: DataFrame, rows_table: str, quarantine_table: str) -> dict:
+    """Parse landed lines, append good rows to ``rows_table`` and rejected
+    lines with their reason to ``quarantine_table`` (both created when
+    missing). Returns the number of rows appended to each."""
+    from silverline.schemas import LANDED_CUSTOMER_SCHEMA
+    from silverline.sources import catalog
+
+    parsed = landing.parse_lines(lines).cache()
+    try:
+        good, bad = landing.good_rows(parsed), landing.quarantine(parsed)
+        for table, df in ((rows_table, good), (quarantine_table, bad)):
+            if not spark.catalog.tableExists(table):
+                schema = LANDED_CUSTOMER_SCHEMA if table == rows_table else bad.schema
+                spark.catalog.createTable(table, source="parquet", schema=schema)
+            catalog.append_rows(df, table)
+        return {"rows": good.count(), "quarantined": bad.count()}
+    finally:
+        parsed.unpersist()
+
+
 def split_oversized_keys(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid versions whose key fits 32 bits, and those set aside."""
     fits = F.col("customer_id") <= F.lit(fc.INT32_MAX)
@@ -42,6 +62,16 @@ def landing_silver(raw: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFr
     return silver, oversized
 
 
+def run_landing_to_silver(spark: SparkSession, raw: DataFrame, lines: DataFrame, silver_table: str, quarantine_table: str) -> None:
+    """Replace ``silver_table`` with silver over raw and landed versions and
+    ``quarantine_table`` with the valid versions whose key is too large."""
+    from silverline.sources import catalog
+
+    silver, oversized = landing_silver(raw, landing.ingest_lines(lines))
+    catalog.replace_table(oversized, quarantine_table)
+    catalog.replace_table(silver, silver_table)
+
+
 def landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, _ = landing_silver(read_raw_customer(spark, tables_dir), landing.ingest_lines(read_landing_lines(spark, tables_dir)))
     return silver

@@ -46,6 +46,11 @@ class MergeLog:
                     out.append(int(name[len(prefix):]))
         return sorted(out)
 
+    def next_batch_id(self) -> int:
+        """One past the newest stored batch (0 for an empty log)."""
+        ids = self._ids("batch", "id=") + self._ids("snapshot", "upto=")
+        return max(ids) + 1 if ids else 0
+
     def initialize(self, state: DataFrame) -> None:
         """Write the starting state once; a restart keeps the existing one."""
         if not self._ids("snapshot", "upto="):

@@ -118,3 +118,29 @@ def test_older_delete_removes_nothing_and_older_upsert_replaces_nothing(spark):
     out = {r["customer_id"]: r for r in changes.merge_delta(raw, delta).collect()}
     assert set(out) == {1}
     assert changes.set_aside_changes(delta).count() == 2
+
+
+def test_batch_merge_into_stored_table_is_idempotent(spark, sf001, tmp_path):
+    from silverline.plans.changes import apply_changes
+
+    raw = spark.read.parquet(f"{sf001}/raw_customer.parquet")
+    delta = spark.read.parquet(f"{sf001}/customer_delta.parquet")
+    folder = str(tmp_path / "silver")
+    first = spark_rows(apply_changes(spark, folder, delta, initial_raw=raw))
+    second = spark_rows(apply_changes(spark, folder, delta, initial_raw=raw))
+    assert first == second == spark_rows(changes.merge_delta(raw, delta))
+
+
+def test_landing_jobs_write_tables(spark, sf001):
+    from silverline.plans.landing import ingest_landing, run_landing_to_silver
+    from silverline.sources import catalog
+
+    ns = catalog.scratch_namespace(spark, "landing_test")
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    counts = ingest_landing(spark, lines, f"{ns}.landed", f"{ns}.landed_quarantine")
+    assert spark.table(f"{ns}.landed").count() == counts["rows"] > 0
+    assert spark.table(f"{ns}.landed_quarantine").count() == counts["quarantined"] > 0
+    raw = spark.read.parquet(f"{sf001}/raw_customer.parquet")
+    run_landing_to_silver(spark, raw, lines, f"{ns}.silver", f"{ns}.oversized")
+    assert spark.table(f"{ns}.silver").count() > 0
+    assert spark.table(f"{ns}.oversized").where("customer_id <= 2147483647").count() == 0
