@@ -37,7 +37,7 @@ def state_from_raw(raw: DataFrame) -> DataFrame:
     return clean_versions(raw).withColumn(DELETE_FLAG, F.lit(False)).select(*STATE_COLUMNS)
 
 
-def change_versions(delta: DataFrame) -> DataFrame:
+def change_versions(delta: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Usable changes as cleaned state rows.
 
     Upserts need a key, a time and a phone; deletes need a key. Changes with
@@ -45,8 +45,9 @@ def change_versions(delta: DataFrame) -> DataFrame:
     a change are identical, so they need no de-duplication here: keeping the
     newest version per key is unaffected by repeats.
     """
+    keep = list(keep or [])
     op = F.col("op")
-    upserts = delta.where(op.isin(*UPSERT_OPS)).select(*RAW_VERSION_COLUMNS)
+    upserts = delta.where(op.isin(*UPSERT_OPS)).select(*RAW_VERSION_COLUMNS, *keep)
     upserts = fill_defaults(standardize(upserts.where(F.col(KEY).isNotNull() & F.col("created_at").isNotNull() & F.col("phone").isNotNull())))
     upserts = upserts.withColumn(DELETE_FLAG, F.lit(False))
     deletes = delta.where((op == DELETE_OP) & F.col(KEY).isNotNull() & F.col("created_at").isNotNull()).select(
@@ -54,8 +55,9 @@ def change_versions(delta: DataFrame) -> DataFrame:
         F.col("created_at"),
         F.lit(True).alias(DELETE_FLAG),
         *[F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS],
+        *keep,
     )
-    return upserts.select(*STATE_COLUMNS).unionByName(deletes.select(*STATE_COLUMNS))
+    return upserts.select(*STATE_COLUMNS, *keep).unionByName(deletes.select(*STATE_COLUMNS, *keep))
 
 
 def set_aside_changes(delta: DataFrame) -> DataFrame:
@@ -83,6 +85,31 @@ def merge_delta(raw: DataFrame, delta: DataFrame) -> DataFrame:
     return silver_from_state(merge_state(state_from_raw(raw), change_versions(delta)))
 
 
+def change_outcomes(raw: DataFrame, unique: DataFrame) -> DataFrame:
+    """What became of each change: ``applied`` (its version is the key's
+    winner after the merge), ``superseded`` (a newer version or the tie rule
+    won), ``invalid`` (an upsert without a time or phone) or ``set_aside``
+    (NULL op or key, or an unknown op). One row per change_id."""
+    versions = change_versions(unique, keep=["change_id"])
+    winners = merge_state(state_from_raw(raw), versions.drop("change_id"))
+    w = winners.select(KEY, *[F.col(c).alias(f"_w_{c}") for c in STATE_COLUMNS if c != KEY])
+    same = None
+    for c in STATE_COLUMNS:
+        if c == KEY:
+            continue
+        term = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+        same = term if same is None else same & term
+    applied = versions.join(w, KEY, "left").select("change_id", same.alias("_applied"))
+    op = F.col("op")
+    outcome = (
+        F.when(op.isNull() | F.col(KEY).isNull() | ~op.isin(*UPSERT_OPS, DELETE_OP), F.lit("set_aside"))
+        .when(F.col("_applied").isNull(), F.lit("invalid"))
+        .when(F.col("_applied"), F.lit("applied"))
+        .otherwise(F.lit("superseded"))
+    )
+    return unique.join(applied, "change_id", "left").select("change_id", KEY, "op", outcome.alias("outcome"))
+
+
 COMPARED_COLUMNS = sorted(c for c in SILVER_COLUMNS if c != KEY)
 
 

@@ -112,3 +112,47 @@ def change_volume_windows_batch(unique: DataFrame) -> DataFrame:
     marked = changes.with_watermark(unique)
     on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
     return changes.hourly_change_counts(on_time)
+
+
+OUTCOMES = ["applied", "superseded", "invalid", "set_aside"]
+
+
+def change_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per op (NULL op as its own group): distinct changes and how many were
+    applied, superseded, invalid or set aside by the merge into silver."""
+    raw = read_raw_customer(spark, tables_dir)
+    outcomes = changes.change_outcomes(raw, unique_changes(read_customer_delta(spark, tables_dir)))
+    return outcomes.groupBy("op").agg(
+        F.count(F.lit(1)).alias("changes"), *[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES]
+    )
+
+
+CHANGE_OUTCOME_SUMMARY_SQL = f"""
+WITH {_MERGED_CTE},
+u AS (SELECT DISTINCT * FROM customer_delta),
+upserts AS ({clean_versions_sql(table="u", extra_where="op IN ('c', 'u')", extra_columns="change_id,")}),
+judged AS (
+  SELECT p.change_id,
+         p.created_at IS NOT DISTINCT FROM m.created_at AND NOT m.is_delete
+         AND p.first_name IS NOT DISTINCT FROM m.first_name AND p.last_name IS NOT DISTINCT FROM m.last_name
+         AND p.email IS NOT DISTINCT FROM m.email AND p.phone IS NOT DISTINCT FROM m.phone
+         AND p.address IS NOT DISTINCT FROM m.address AND p.city IS NOT DISTINCT FROM m.city
+         AND p.country IS NOT DISTINCT FROM m.country AS applied
+  FROM upserts p LEFT JOIN merged m ON p.customer_id = m.customer_id
+  UNION ALL
+  SELECT d.change_id, d.created_at IS NOT DISTINCT FROM m.created_at AND m.is_delete AS applied
+  FROM u d LEFT JOIN merged m ON CAST(d.customer_id AS INTEGER) = m.customer_id
+  WHERE d.op = 'd' AND d.customer_id IS NOT NULL),
+outcomes AS (
+  SELECT u.op,
+         CASE WHEN u.op IS NULL OR u.customer_id IS NULL OR u.op NOT IN ('c', 'u', 'd') THEN 'set_aside'
+              WHEN j.applied IS NULL THEN 'invalid'
+              WHEN j.applied THEN 'applied' ELSE 'superseded' END AS outcome
+  FROM u LEFT JOIN judged j ON u.change_id = j.change_id)
+SELECT op, count(*) AS changes,
+       count(*) FILTER (WHERE outcome = 'applied') AS applied,
+       count(*) FILTER (WHERE outcome = 'superseded') AS superseded,
+       count(*) FILTER (WHERE outcome = 'invalid') AS invalid,
+       count(*) FILTER (WHERE outcome = 'set_aside') AS set_aside
+FROM outcomes GROUP BY op
+"""

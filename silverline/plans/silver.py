@@ -33,10 +33,10 @@ def raw_to_silver_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_to_silver(read_raw_customer(spark, tables_dir))
 
 
-def clean_versions_sql(key: str = "CAST(customer_id AS INTEGER)", table: str = "raw_customer", extra_where: str = "TRUE") -> str:
+def clean_versions_sql(key: str = "CAST(customer_id AS INTEGER)", table: str = "raw_customer", extra_where: str = "TRUE", extra_columns: str = "") -> str:
     """DuckDB statement of the cleaned, filled valid versions of ``table``."""
     return f"""
-SELECT {key} AS customer_id,
+SELECT {extra_columns} {key} AS customer_id,
        coalesce(trim(first_name, ' '), 'Unknown') AS first_name,
        coalesce(trim(last_name, ' '), 'Unknown') AS last_name,
        coalesce(lower(trim(email, ' ')), 'Unknown') AS email,
