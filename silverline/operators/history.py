@@ -1,10 +1,10 @@
 """Version history of customers: ranked versions, validity periods (SCD2),
 point-in-time views and column-level change logs.
 
-Scale: a key may hold a large share of all rows (a shared walk-in account).
-No operator here windows over all rows of one key. Rows are first grouped by
-(key, created_at); only the reduced table, one row per distinct time of a
-key, is windowed per key.
+Scale: a key may hold a large share of all rows (a shared walk-in account),
+and one version may be stored very many times. No operator here windows
+over all rows of one key: rows are first reduced to distinct versions or to
+one row per (key, created_at), and only those reduced tables are windowed.
 """
 
 from __future__ import annotations
@@ -20,21 +20,39 @@ KEY = "customer_id"
 TIME = "created_at"
 
 
+# Identical versions are expanded back into rows in chunks of this size, so
+# a version repeated very many times is written by many tasks.
+EXPAND_CHUNK = 100_000
+
+
 def rank_all_versions(cleaned: DataFrame, output: str = "version_rank") -> DataFrame:
     """Number every version of a key from 1, newest first, ties by the
-    cleaned tuple ascending.
-
-    rank = (rows of the key with a newer time) + (position among the rows
-    sharing its time). The second term is a window over (key, time) groups;
-    the first is a running sum over one row per (key, time).
+    cleaned tuple ascending; identical rows take consecutive ranks.
+
+    Rows are first reduced to distinct versions with a count (partial
+    aggregation collapses repeats before the shuffle). A version's first
+    rank is (rows of the key at newer times) + (rows at its time with a
+    smaller tuple) + 1: the first term is a running sum over one row per
+    (key, time), the second a running sum over the distinct versions of one
+    (key, time). Each version is then expanded into its rows in chunks that
+    are spread over tasks.
     """
+    version_cols = [KEY, TIME, *TIE_BREAK_COLUMNS]
+    versions = cleaned.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("_n"))
     ties = [F.col(c).asc() for c in TIE_BREAK_COLUMNS]
-    within = cleaned.withColumn("_pos", F.row_number().over(Window.partitionBy(KEY, TIME).orderBy(*ties)))
-    per_time = cleaned.groupBy(KEY, TIME).agg(F.count(F.lit(1)).alias("_n"))
+    same_time = Window.partitionBy(KEY, TIME).orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
+    versions = versions.withColumn("_before", F.coalesce(F.sum("_n").over(same_time), F.lit(0)))
+    per_time = versions.groupBy(KEY, TIME).agg(F.sum("_n").alias("_at_time"))
     newer = Window.partitionBy(KEY).orderBy(F.col(TIME).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_time.select(KEY, TIME, F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_offset"))
-    ranked = within.join(offsets, [KEY, TIME])
-    return ranked.withColumn(output, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_pos", "_offset")
+    offsets = per_time.select(KEY, TIME, F.coalesce(F.sum("_at_time").over(newer), F.lit(0)).alias("_newer"))
+    first = versions.join(offsets, [KEY, TIME]).withColumn("_first", F.col("_newer") + F.col("_before") + 1)
+    chunks = first.select(
+        *version_cols, "_first", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(EXPAND_CHUNK))).alias("_chunk")
+    )
+    chunks = chunks.repartition(*version_cols, "_chunk")
+    last = F.least(F.col("_chunk") + EXPAND_CHUNK, F.col("_n")) - 1
+    ranks = F.sequence(F.col("_first") + F.col("_chunk"), F.col("_first") + last).cast("array<int>")
+    return chunks.select(*version_cols, F.explode(ranks).alias(output))
 
 
 def version_history(raw: DataFrame) -> DataFrame:

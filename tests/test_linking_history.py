@@ -86,3 +86,20 @@ def test_ranks_with_a_hot_key(spark):
     a = sorted((r["customer_id"], r["version_rank"], r["created_at"]) for r in got.collect())
     b = sorted((r["customer_id"], r["version_rank"], r["created_at"]) for r in expected.collect())
     assert a == b
+
+
+def test_many_identical_copies_get_consecutive_ranks(spark, monkeypatch):
+    monkeypatch.setattr(history, "EXPAND_CHUNK", 1000)
+    copies = spark.range(5500).select(
+        F.lit(7).cast("long").alias("customer_id"), F.lit("A").alias("first_name"), F.lit("B").alias("last_name"),
+        F.lit("e").alias("email"), F.lit("1").alias("phone"), F.lit("a").alias("address"), F.lit("c").alias("city"),
+        F.lit("k").alias("country"), F.lit(T).cast("timestamp_ntz").alias("created_at"), F.lit("p").alias("padding"),
+    )
+    newer = spark.createDataFrame([(7, "Z", "B", "e", "1", "a", "c", "k", T + dt.timedelta(days=1), "p")], RAW_CUSTOMER_SCHEMA)
+    tie = spark.createDataFrame([(7, "B", "B", "e", "1", "a", "c", "k", T, "p")], RAW_CUSTOMER_SCHEMA)
+    ranked = history.version_history(copies.unionByName(newer).unionByName(tie))
+    rows = ranked.select("version_rank", "full_name").collect()
+    assert sorted(r[0] for r in rows) == list(range(1, 5503))
+    by_rank = {r[0]: r[1] for r in rows}
+    assert by_rank[1] == "Z B" and by_rank[5502] == "B B"
+    assert {by_rank[i] for i in range(2, 5502)} == {"A B"}
