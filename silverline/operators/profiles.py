@@ -177,20 +177,26 @@ def older_version_winners(raw: DataFrame) -> DataFrame:
     """Silver rows older than their key's newest stored version.
 
     The silver time of a key is its newest valid time, so this needs no join
-    with silver: one reduction to (key, created_at), one per-key window.
+    with silver: rows are reduced to (key, created_at), aggregated per key,
+    and the newer invalid rows are counted through a join on the key (which
+    adaptive execution can split for a key with very many times).
     """
     timed = raw.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
     per_time = timed.groupBy("customer_id", "created_at").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("phone").isNotNull()).alias("any_valid")
     )
-    w = Window.partitionBy("customer_id")
-    marked = per_time.withColumn("silver_created_at", F.max(F.when(F.col("any_valid"), F.col("created_at"))).over(w))
-    per_key = marked.where(F.col("silver_created_at").isNotNull()).groupBy("customer_id").agg(
-        F.first("silver_created_at").alias("silver_created_at"),
+    per_key = per_time.groupBy("customer_id").agg(
+        F.max(F.when(F.col("any_valid"), F.col("created_at"))).alias("silver_created_at"),
         F.max("created_at").alias("newest_raw_created_at"),
-        F.sum(F.when(F.col("created_at") > F.col("silver_created_at"), F.col("n")).otherwise(0)).alias("invalid_newer_rows"),
     )
-    return per_key.where(F.col("newest_raw_created_at") > F.col("silver_created_at")).select(
+    older = per_key.where(F.col("newest_raw_created_at") > F.col("silver_created_at"))
+    newer_rows = (
+        per_time.join(older.select("customer_id", "silver_created_at"), "customer_id")
+        .where(F.col("created_at") > F.col("silver_created_at"))
+        .groupBy("customer_id")
+        .agg(F.sum("n").alias("invalid_newer_rows"))
+    )
+    return older.join(newer_rows, "customer_id").select(
         fc.cast_key("customer_id").alias("customer_id"),
         "silver_created_at",
         "newest_raw_created_at",
