@@ -9,11 +9,12 @@ one row per (key, created_at), and only those reduced tables are windowed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverline.operators.cleaning import clean_versions, combine_columns, to_silver_columns
 from silverline.operators.dedup import keep_latest
+from silverline.operators.scan import ordered_scan
 from silverline.schemas import CONTACT_COLUMNS, SILVER_COLUMNS, TIE_BREAK_COLUMNS
 
 KEY = "customer_id"
@@ -32,20 +33,19 @@ def rank_all_versions(cleaned: DataFrame, output: str = "version_rank") -> DataF
     Rows are first reduced to distinct versions with a count (partial
     aggregation collapses repeats before the shuffle). A version's first
     rank is (rows of the key at newer times) + (rows at its time with a
-    smaller tuple) + 1: the first term is a running sum over one row per
-    (key, time), the second a running sum over the distinct versions of one
-    (key, time). Each version is then expanded into its rows in chunks that
-    are spread over tasks.
+    smaller tuple) + 1; both terms are running sums computed by
+    :func:`ordered_scan`, which splits a very large key over many tasks.
+    Each version is then expanded into its rows in chunks spread over tasks.
     """
     version_cols = [KEY, TIME, *TIE_BREAK_COLUMNS]
     versions = cleaned.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("_n"))
     ties = [F.col(c).asc() for c in TIE_BREAK_COLUMNS]
-    same_time = Window.partitionBy(KEY, TIME).orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
-    versions = versions.withColumn("_before", F.coalesce(F.sum("_n").over(same_time), F.lit(0)))
+    versions = ordered_scan(versions, [KEY, TIME], ties, sum_cols=["_n"])
     per_time = versions.groupBy(KEY, TIME).agg(F.sum("_n").alias("_at_time"))
-    newer = Window.partitionBy(KEY).orderBy(F.col(TIME).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_time.select(KEY, TIME, F.coalesce(F.sum("_at_time").over(newer), F.lit(0)).alias("_newer"))
-    first = versions.join(offsets, [KEY, TIME]).withColumn("_first", F.col("_newer") + F.col("_before") + 1)
+    offsets = ordered_scan(per_time, [KEY], [F.col(TIME).desc()], sum_cols=["_at_time"])
+    first = versions.join(offsets.select(KEY, TIME, "sum_before__at_time"), [KEY, TIME]).withColumn(
+        "_first", F.col("sum_before__at_time") + F.col("sum_before__n") + 1
+    )
     chunks = first.select(
         *version_cols, "_first", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(EXPAND_CHUNK))).alias("_chunk")
     )
@@ -66,11 +66,11 @@ def validity_periods(raw: DataFrame) -> DataFrame:
     that time, valid until the customer's next newer time.
 
     The best row per (key, time) is a top-1 with a partial limit before the
-    shuffle; the per-key ``lead`` runs over one row per distinct time.
+    shuffle; the per-key ``lead`` is an :func:`ordered_scan` over one row
+    per distinct time.
     """
     best = keep_latest(clean_versions(raw), keys=(KEY, TIME))
-    w = Window.partitionBy(KEY).orderBy(F.col(TIME).asc())
-    periods = best.withColumn("valid_to", F.lead(TIME).over(w))
+    periods = ordered_scan(best, [KEY], [F.col(TIME).asc()], lead_cols=[TIME]).withColumnRenamed(f"next_{TIME}", "valid_to")
     return periods.select(
         KEY,
         *CONTACT_COLUMNS,
@@ -86,17 +86,11 @@ CHANGE_COLUMNS = ["email", "phone", "address", "city", "country", "full_name"]
 
 def field_changes(periods: DataFrame, columns: list[str] = CHANGE_COLUMNS) -> DataFrame:
     """One row per column whose value differs between consecutive periods."""
-    w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc())
-    with_prev = periods.select(
-        KEY,
-        "valid_from",
-        *columns,
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in columns],
-        F.lag("valid_from").over(w).alias("_prev_from"),
-    ).where(F.col("_prev_from").isNotNull())
+    scanned = ordered_scan(periods.select(KEY, "valid_from", *columns), [KEY], [F.col("valid_from").asc()], lag_cols=list(columns))
+    with_prev = scanned.where(~F.col("is_first"))
     entries = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_prev_{c}").alias("old_value"), F.col(c).alias("new_value"))
+            F.struct(F.lit(c).alias("column_name"), F.col(f"prev_{c}").alias("old_value"), F.col(c).alias("new_value"))
             for c in columns
         ]
     )
