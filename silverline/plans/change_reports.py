@@ -16,6 +16,7 @@ def unique_changes(delta: DataFrame) -> DataFrame:
 
 
 def delta_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes the feed delivered more than once, with their number of deliveries."""
     delta = read_customer_delta(spark, tables_dir)
     return (
         delta.groupBy("change_id")
@@ -49,6 +50,7 @@ def top_changed(delta: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_changed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty customers changed most often in the feed."""
     return top_changed(read_customer_delta(spark, tables_dir), 20)
 
 
@@ -92,6 +94,7 @@ def sample_by_key(df: DataFrame, fraction: float, seed: int, key: str = "custome
 
 
 def sample_customers_by_key(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A repeatable 1% sample of customers with all their versions, for development runs."""
     return sample_by_key(read_raw_customer(spark, tables_dir), fraction, seed)
 
 

@@ -63,6 +63,7 @@ MERGE_DELTA_INTO_SILVER_SQL = f"WITH {_MERGED_CTE} SELECT * FROM after"
 
 
 def silver_changes_after_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers the change feed inserted, deleted or updated in silver, with the columns that changed."""
     raw = read_raw_customer(spark, tables_dir)
     delta = read_customer_delta(spark, tables_dir)
     return changes.silver_diff(raw_to_silver(raw), changes.merge_delta(raw, delta))
@@ -81,6 +82,7 @@ WHERE b.customer_id IS NULL OR a.customer_id IS NULL
 
 
 def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes later than a 24-hour event-time watermark, with the watermark and how late they are."""
     return changes.late_changes(unique_changes(read_customer_delta(spark, tables_dir)))
 
 

@@ -13,6 +13,7 @@ DEFAULT_AS_OF = "2024-01-01 00:00:00"
 
 
 def silver_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid version cleaned as for silver and ranked within its customer, newest first."""
     return history.version_history(read_raw_customer(spark, tables_dir))
 
 
@@ -26,6 +27,7 @@ FROM valid
 
 
 def customer_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods (SCD type 2): each distinct version time of a customer, valid until the next."""
     return history.validity_periods(read_raw_customer(spark, tables_dir))
 
 
@@ -46,6 +48,7 @@ CUSTOMER_SCD2_HISTORY_SQL = f"WITH {_PERIODS_CTE} SELECT *, valid_to IS NULL AS
 
 
 def customer_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column-level change log between consecutive validity periods of each customer."""
     return history.field_changes(history.validity_periods(read_raw_customer(spark, tables_dir)))
 
 
@@ -63,6 +66,7 @@ pairs AS (
 
 
 def silver_as_of_time(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver as it stood at an instant: the silver rule over rows created by then."""
     return history.silver_as_of(read_raw_customer(spark, tables_dir), as_of)
 
 

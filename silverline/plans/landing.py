@@ -16,10 +16,12 @@ from silverline.sources.tables import read_landing_lines, read_raw_customer
 
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw rows parsed from landed CSV export lines (each line counted once)."""
     return landing.ingest_lines(read_landing_lines(spark, tables_dir))
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines rejected by parsing, each with its first reason."""
     return landing.quarantine(landing.parse_lines(read_landing_lines(spark, tables_dir)))
 
 
@@ -73,6 +75,7 @@ def run_landing_to_silver(spark: SparkSession, raw: DataFrame, lines: DataFrame,
 
 
 def landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver over raw and landed versions together; keys too large for 32 bits are set aside."""
     silver, _ = landing_silver(read_raw_customer(spark, tables_dir), landing.ingest_lines(read_landing_lines(spark, tables_dir)))
     return silver
 

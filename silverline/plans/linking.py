@@ -11,10 +11,12 @@ from silverline.sources.tables import read_raw_customer
 
 
 def link_customers_by_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver customers linked through a shared e-mail or phone, with their cluster and its size."""
     return linking.link_by_contact(raw_to_silver(read_raw_customer(spark, tables_dir)))
 
 
 def golden_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per linked cluster, taken whole from its most recently updated member."""
     silver = raw_to_silver(read_raw_customer(spark, tables_dir))
     return linking.golden_records(silver, linking.link_by_contact(silver))
 

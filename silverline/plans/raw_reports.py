@@ -22,6 +22,7 @@ RAW_TEXT_COLUMNS = [f.name for f in RAW_CUSTOMER_SCHEMA.fields if f.dataType.sim
 
 
 def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and blank (empty or spaces-only) counts for each raw column, to see what the fills will do."""
     return profiles.null_profile(read_raw_customer(spark, tables_dir))
 
 
@@ -36,6 +37,7 @@ RAW_NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def column_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code-point and byte lengths of the raw text columns, for sizing typed database targets."""
     return profiles.column_length_profile(read_raw_customer(spark, tables_dir), RAW_TEXT_COLUMNS)
 
 
@@ -49,6 +51,7 @@ COLUMN_LENGTH_PROFILE_SQL = " UNION ALL ".join(
 
 
 def phone_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw phone formats as shapes (digits as 9, letters as a), to see what the digit-only rule makes of them."""
     return profiles.phone_shape_profile(read_raw_customer(spark, tables_dir))
 
 
@@ -62,6 +65,7 @@ FROM s GROUP BY shape
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows stored two or more times, identical in every column, with their number of copies."""
     return profiles.exact_duplicate_rows(read_raw_customer(spark, tables_dir))
 
 
@@ -72,6 +76,7 @@ FROM raw_customer GROUP BY ALL HAVING count(*) >= 2
 
 
 def hot_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys (NULL as one group) holding at least 1% of the raw rows, for skew planning."""
     return profiles.hot_keys(read_raw_customer(spark, tables_dir), 0.01)
 
 
@@ -83,6 +88,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_customer)
 
 
 def version_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers have one, two or many stored versions."""
     return profiles.version_count_distribution(read_raw_customer(spark, tables_dir))
 
 
@@ -93,6 +99,7 @@ SELECT n AS versions, count(*) AS customers, n * count(*) AS rows FROM v GROUP B
 
 
 def key_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, non-positive and over-32-bit keys of the raw table and the change feed, before narrowing."""
     raw = profiles.key_range_check(read_raw_customer(spark, tables_dir), "raw_customer")
     delta = profiles.key_range_check(read_customer_delta(spark, tables_dir), "customer_delta")
     return raw.unionByName(delta)
@@ -110,6 +117,7 @@ KEY_RANGE_CHECK_SQL = " UNION ALL ".join(
 
 
 def timestamp_range_check(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Missing, future-dated and out-of-span times of the raw table and the change feed."""
     raw = read_raw_customer(spark, tables_dir)
     delta = read_customer_delta(spark, tables_dir)
     parts = [
@@ -135,6 +143,7 @@ TIMESTAMP_RANGE_CHECK_SQL = " UNION ALL ".join(
 
 
 def tied_latest_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose silver row is decided only by the tie rule: different versions share the newest time."""
     return profiles.tied_latest_keys(read_raw_customer(spark, tables_dir))
 
 
@@ -154,6 +163,7 @@ SELECT customer_id, n AS tied_versions, t AS newest_created_at FROM ties WHERE n
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers stored more than once: versions, distinct versions, valid versions and whether the newest is tied."""
     return profiles.duplicate_key_report(read_raw_customer(spark, tables_dir))
 
 
@@ -171,6 +181,7 @@ FROM k LEFT JOIN ties ON k.customer_id = ties.customer_id
 
 
 def older_version_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose silver row is older than their newest stored version, because the newer ones were invalid."""
     return profiles.older_version_winners(read_raw_customer(spark, tables_dir))
 
 
@@ -187,6 +198,7 @@ GROUP BY s.customer_id, s.sc, s.nr
 
 
 def first_seen_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the month of their earliest valid version."""
     return profiles.first_seen_cohorts(read_raw_customer(spark, tables_dir))
 
 
@@ -199,6 +211,7 @@ SELECT CAST(date_trunc('month', first_seen) AS DATE) AS cohort_month, count(*) A
 
 
 def reconcile_silver_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts before and after cleaning, with the reasons rows were removed."""
     return audit.reconcile_counts(read_raw_customer(spark, tables_dir))
 
 
@@ -219,6 +232,7 @@ FROM c
 
 
 def raw_table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and logical size of the raw table (independent of file format and compression)."""
     return audit.table_stats(read_raw_customer(spark, tables_dir))
 
 
@@ -284,6 +298,7 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_version_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact key count and maximum, approximate percentiles of versions per key."""
     per_key = profiles.versions_per_key(read_raw_customer(spark, tables_dir))
     q = F.percentile_approx("v", [0.5, 0.9, 0.99], 10000)
     return per_key.agg(

@@ -19,6 +19,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver customers whose e-mail or phone fails a minimal shape check that cleaning does not make."""
     return profiles.invalid_contacts(_silver(spark, tables_dir))
 
 
@@ -39,6 +40,7 @@ SELECT * FROM checked WHERE NOT email_ok OR NOT phone_ok
 
 
 def residual_whitespace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver values still holding tabs, line breaks, no-break or zero-width spaces, or outer spaces."""
     return profiles.residual_whitespace_report(_silver(spark, tables_dir))
 
 
@@ -88,6 +90,7 @@ winners AS (
 
 
 def city_country_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City and country pairs of silver, flagging cities seen with several countries."""
     return profiles.city_country_pairs(_silver(spark, tables_dir))
 
 
@@ -110,6 +113,7 @@ def standardize_country_of(silver: DataFrame, alias: DataFrame) -> DataFrame:
 
 
 def standardize_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each silver customer's country mapped to a canonical name through the alias table (NULL when unknown)."""
     return standardize_country_of(_silver(spark, tables_dir), read_country_alias(spark, tables_dir))
 
 
@@ -120,6 +124,7 @@ FROM silver s LEFT JOIN country_alias a ON lower(s.country) = lower(a.alias)
 
 
 def silver_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver customers per canonical country (unmatched spellings as one NULL group)."""
     std = standardize_country(spark, tables_dir)
     return std.groupBy("country_std").agg(F.count(F.lit(1)).alias("customers"))
 
@@ -132,6 +137,7 @@ GROUP BY 1
 
 
 def email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver customers per e-mail domain, for spotting typo and placeholder domains."""
     return profiles.email_domain_counts(_silver(spark, tables_dir))
 
 
