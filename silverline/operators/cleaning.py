@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions import cleaning as fc
-from silverline.schemas import RAW_VERSION_COLUMNS, SILVER_COLUMNS, TEXT_COLUMNS
+from silverline.schemas import RAW_VERSION_COLUMNS, SILVER_COLUMNS
 
 REQUIRED_COLUMNS = ["customer_id", "created_at", "phone"]
 FILLED_COLUMNS = ["first_name", "last_name", "email", "address", "city", "country"]
@@ -100,7 +100,6 @@ def to_silver_columns(cleaned: DataFrame) -> DataFrame:
 __all__ = [
     "REQUIRED_COLUMNS",
     "FILLED_COLUMNS",
-    "TEXT_COLUMNS",
     "select_columns",
     "customer_rules",
     "standardize",
