@@ -286,14 +286,26 @@ FROM declared d FULL OUTER JOIN actual a ON lower(d.column_name) = lower(a.colum
 """
 
 
+# HLL sketch size: 2**14 buckets, about 0.8% relative standard error.
+HLL_LG_K = 14
+
+
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimates (1% relative standard deviation): mergeable
-    partial sketches, so no per-key shuffle."""
+    """Approximate distinct customers, overall and with a valid row.
+
+    HLL sketches (about 0.8% standard error) are built per partition and
+    merged, so no key is shuffled; a sketch could also be stored and merged
+    with later ones.
+    """
     raw = read_raw_customer(spark, tables_dir)
     valid = F.col("created_at").isNotNull() & F.col("phone").isNotNull()
+
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("double")
+
     return raw.agg(
-        F.approx_count_distinct("customer_id", 0.01).cast("double").alias("approx_customers"),
-        F.approx_count_distinct(F.when(valid, F.col("customer_id")), 0.01).cast("double").alias("approx_valid_customers"),
+        estimate(F.col("customer_id")).alias("approx_customers"),
+        estimate(F.when(valid, F.col("customer_id"))).alias("approx_valid_customers"),
     )
 
 
