@@ -10,8 +10,8 @@ from silverline.functions import cleaning as fc
 from silverline.operators.cleaning import drop_missing, fill_defaults, standardize, to_silver_columns
 from silverline.operators.dedup import keep_latest
 from silverline.plans.silver import SILVER_SELECT_SQL, clean_versions_sql
-from silverline.schemas import RAW_VERSION_COLUMNS
-from silverline.sources import landing
+from silverline.schemas import LANDED_CUSTOMER_SCHEMA, RAW_VERSION_COLUMNS
+from silverline.sources import catalog, landing
 from silverline.sources.tables import read_landing_lines, read_raw_customer
 
 
@@ -29,9 +29,6 @@ def ingest_landing(spark: SparkSession, lines: DataFrame, rows_table: str, quara
     """Parse landed lines, append good rows to ``rows_table`` and rejected
     lines with their reason to ``quarantine_table`` (both created when
     missing). Returns the number of rows appended to each."""
-    from silverline.schemas import LANDED_CUSTOMER_SCHEMA
-    from silverline.sources import catalog
-
     parsed = landing.parse_lines(lines).cache()
     try:
         good, bad = landing.good_rows(parsed), landing.quarantine(parsed)
@@ -67,8 +64,6 @@ def landing_silver(raw: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFr
 def run_landing_to_silver(spark: SparkSession, raw: DataFrame, lines: DataFrame, silver_table: str, quarantine_table: str) -> None:
     """Replace ``silver_table`` with silver over raw and landed versions and
     ``quarantine_table`` with the valid versions whose key is too large."""
-    from silverline.sources import catalog
-
     silver, oversized = landing_silver(raw, landing.ingest_lines(lines))
     catalog.replace_table(oversized, quarantine_table)
     catalog.replace_table(silver, silver_table)

@@ -9,12 +9,18 @@ never back-filled from other versions.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from silverline.operators import audit, profiles
 from silverline.operators.cleaning import clean_versions, to_silver_columns
 from silverline.operators.dedup import keep_latest
+from silverline.sources import catalog
 from silverline.sources.tables import read_raw_customer
 
+log = logging.getLogger(__name__)
+
 
 def raw_to_silver(raw: DataFrame) -> DataFrame:
     """Clean a raw customer table and keep one newest valid row per key.
@@ -87,12 +93,6 @@ def run_customer_silver(spark: SparkSession, raw: DataFrame, target_table: str)
     :func:`silverline.sources.jdbc.read_jdbc` split on ``customer_id`` or
     ``spark.table``.
     """
-    import logging
-
-    from silverline.operators import audit, profiles
-    from silverline.sources import catalog
-
-    log = logging.getLogger(__name__)
     namespace, _, _ = target_table.rpartition(".")
     if namespace:
         catalog.ensure_schema(spark, namespace)
