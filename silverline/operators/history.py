@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators.cleaning import clean_versions, combine_columns, to_silver_columns
 from silverline.operators.dedup import keep_latest
-from silverline.operators.scan import ordered_scan
+from silverline.operators.scan import largest_group, ordered_scan
 from silverline.schemas import CONTACT_COLUMNS, SILVER_COLUMNS, TIE_BREAK_COLUMNS
 
 KEY = "customer_id"
@@ -38,11 +38,13 @@ def rank_all_versions(cleaned: DataFrame, output: str = "version_rank") -> DataF
     Each version is then expanded into its rows in chunks spread over tasks.
     """
     version_cols = [KEY, TIME, *TIE_BREAK_COLUMNS]
+    # Rows per key bound every reduced table below, and cost one key-only pass.
+    bound = largest_group(cleaned, [KEY])
     versions = cleaned.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("_n"))
     ties = [F.col(c).asc() for c in TIE_BREAK_COLUMNS]
-    versions = ordered_scan(versions, [KEY, TIME], ties, sum_cols=["_n"])
+    versions = ordered_scan(versions, [KEY, TIME], ties, sum_cols=["_n"], largest=bound)
     per_time = versions.groupBy(KEY, TIME).agg(F.sum("_n").alias("_at_time"))
-    offsets = ordered_scan(per_time, [KEY], [F.col(TIME).desc()], sum_cols=["_at_time"])
+    offsets = ordered_scan(per_time, [KEY], [F.col(TIME).desc()], sum_cols=["_at_time"], largest=bound)
     first = versions.join(offsets.select(KEY, TIME, "sum_before__at_time"), [KEY, TIME]).withColumn(
         "_first", F.col("sum_before__at_time") + F.col("sum_before__n") + 1
     )
@@ -69,8 +71,10 @@ def validity_periods(raw: DataFrame) -> DataFrame:
     shuffle; the per-key ``lead`` is an :func:`ordered_scan` over one row
     per distinct time.
     """
-    best = keep_latest(clean_versions(raw), keys=(KEY, TIME))
-    periods = ordered_scan(best, [KEY], [F.col(TIME).asc()], lead_cols=[TIME]).withColumnRenamed(f"next_{TIME}", "valid_to")
+    cleaned = clean_versions(raw)
+    best = keep_latest(cleaned, keys=(KEY, TIME))
+    bound = largest_group(cleaned, [KEY])
+    periods = ordered_scan(best, [KEY], [F.col(TIME).asc()], lead_cols=[TIME], largest=bound).withColumnRenamed(f"next_{TIME}", "valid_to")
     return periods.select(
         KEY,
         *CONTACT_COLUMNS,
@@ -84,9 +88,14 @@ def validity_periods(raw: DataFrame) -> DataFrame:
 CHANGE_COLUMNS = ["email", "phone", "address", "city", "country", "full_name"]
 
 
-def field_changes(periods: DataFrame, columns: list[str] = CHANGE_COLUMNS) -> DataFrame:
-    """One row per column whose value differs between consecutive periods."""
-    scanned = ordered_scan(periods.select(KEY, "valid_from", *columns), [KEY], [F.col("valid_from").asc()], lag_cols=list(columns))
+def field_changes(periods: DataFrame, columns: list[str] = CHANGE_COLUMNS, largest: int | None = None) -> DataFrame:
+    """One row per column whose value differs between consecutive periods.
+
+    ``largest`` bounds the periods per key (for example the rows per key of
+    the raw table); without it the periods are counted per key first."""
+    scanned = ordered_scan(
+        periods.select(KEY, "valid_from", *columns), [KEY], [F.col("valid_from").asc()], lag_cols=list(columns), largest=largest
+    )
     with_prev = scanned.where(~F.col("is_first"))
     entries = F.array(
         *[

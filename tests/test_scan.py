@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from silverline.operators.scan import ordered_scan
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 31])
-def test_matches_windows(spark, partitions):
+@pytest.mark.parametrize("partitions,threshold", [(1, None), (7, None), (31, None), (8, 10_000_000), (8, 100)])
+def test_matches_windows(spark, partitions, threshold):
     rnd = random.Random(partitions)
     rows = [(1, t, rnd.choice([None, "a", "b"]), rnd.randrange(5)) for t in range(4000)]  # one very large key
     rows += [(k, t, rnd.choice([None, "x"]), rnd.randrange(5)) for k in range(2, 300) for t in range(rnd.randrange(1, 6))]
     df = spark.createDataFrame(rows, "k long, t long, v string, n long")
-    got = ordered_scan(df, ["k"], [F.col("t").desc()], lag_cols=["v"], lead_cols=["t"], sum_cols=["n"], partitions=partitions)
+    got = ordered_scan(df, ["k"], [F.col("t").desc()], lag_cols=["v"], lead_cols=["t"], sum_cols=["n"], partitions=partitions, max_rows_per_task=threshold)
     w = Window.partitionBy("k").orderBy(F.col("t").desc())
     expected = df.select(
         "k", "t", "v", "n",
@@ -31,7 +31,7 @@ def test_matches_windows(spark, partitions):
 def test_composite_keys(spark):
     rows = [(1, d, s, 1) for d in range(3) for s in range(500)] + [(2, 0, 0, 5)]
     df = spark.createDataFrame(rows, "k long, d long, s long, n long")
-    got = ordered_scan(df, ["k", "d"], [F.col("s").asc()], sum_cols=["n"], partitions=9)
+    got = ordered_scan(df, ["k", "d"], [F.col("s").asc()], sum_cols=["n"], partitions=9, max_rows_per_task=None)
     w = Window.partitionBy("k", "d").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.select("k", "d", "s", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("sum_before_n"))
     assert sorted(map(tuple, got.select("k", "d", "s", "sum_before_n").collect())) == sorted(map(tuple, expected.collect()))
