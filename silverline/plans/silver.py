@@ -84,24 +84,31 @@ def with_silver(body: str) -> str:
     return f"WITH valid AS ({CLEAN_VERSIONS_SQL}), silver AS ({SILVER_SELECT_SQL}) {body}"
 
 
-def run_customer_silver(spark: SparkSession, raw: DataFrame, target_table: str) -> dict:
+def run_customer_silver(spark: SparkSession, raw: DataFrame, target_table: str, write=None) -> dict:
     """The cleaning job end to end: create the target namespace if missing,
     report and check the source schema, clean, replace the target table
     only once the new rows are complete, and return both row counts.
 
     ``raw`` is any reader of the raw table, for example
     :func:`silverline.sources.jdbc.read_jdbc` split on ``customer_id`` or
-    ``spark.table``.
+    ``spark.table``. ``write(silver)`` replaces the target; the default is a
+    staged catalog replacement of ``target_table``. For a database target
+    pass, for example, ``lambda df: write_jdbc(df, url, target_table, ...)``
+    after :func:`silverline.sources.jdbc.ensure_jdbc_schema`.
     """
     namespace, _, _ = target_table.rpartition(".")
-    if namespace:
+    if namespace and write is None:
         catalog.ensure_schema(spark, namespace)
     for name, data_type, nullable in profiles.schema_rows(raw.schema):
         log.info("source column %s %s nullable=%s", name, data_type, nullable)
     bad = [r for r in profiles.check_schema(raw.schema) if r[4] != "ok"]
     if bad:
         raise ValueError(f"raw table does not have the declared schema: {bad}")
-    catalog.replace_table(raw_to_silver(raw), target_table)
+    silver = raw_to_silver(raw)
+    if write is None:
+        catalog.replace_table(silver, target_table)
+    else:
+        write(silver)
     counts = audit.reconcile_counts(raw).first().asDict()
     log.info("raw rows %s, silver rows %s", counts["raw_rows"], counts["silver_rows"])
     return counts
