@@ -47,3 +47,11 @@ def test_wrong_schema_stops_before_cleaning(spark):
     with pytest.raises(ValueError, match="declared schema"):
         run_customer_silver(spark, wrong, f"{ns}.silver_customer")
     assert not spark.catalog.tableExists(f"{ns}.silver_customer")
+
+
+def test_custom_writer_receives_silver(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/raw_customer.parquet")
+    folder = str(tmp_path / "silver")
+    run_customer_silver(spark, raw, "unused.silver_customer", write=lambda df: df.write.parquet(folder))
+    assert spark.read.parquet(folder).count() == raw_to_silver(raw).count()
+    assert not spark.catalog.databaseExists("unused")
