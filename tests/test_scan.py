@@ -12,7 +12,8 @@ from silverline.operators.scan import ordered_scan
 @pytest.mark.parametrize("partitions,threshold", [(1, None), (7, None), (31, None), (8, 10_000_000), (8, 100)])
 def test_matches_windows(spark, partitions, threshold):
     rnd = random.Random(partitions)
-    rows = [(1, t, rnd.choice([None, "a", "b"]), rnd.randrange(5)) for t in range(4000)]  # one very large key
+    # Random rows made up for the test, with one very large key.
+    rows = [(1, t, rnd.choice([None, "a", "b"]), rnd.randrange(5)) for t in range(4000)]
     rows += [(k, t, rnd.choice([None, "x"]), rnd.randrange(5)) for k in range(2, 300) for t in range(rnd.randrange(1, 6))]
     df = spark.createDataFrame(rows, "k long, t long, v string, n long")
     got = ordered_scan(df, ["k"], [F.col("t").desc()], lag_cols=["v"], lead_cols=["t"], sum_cols=["n"], partitions=partitions, max_rows_per_task=threshold)

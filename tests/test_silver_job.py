@@ -31,6 +31,7 @@ def test_failed_run_keeps_the_previous_table(spark):
     ns = f"silver_{uuid.uuid4().hex[:8]}"
     target = f"{ns}.silver_customer"
     catalog.ensure_schema(spark, ns, scratch_path(spark, "silver_job"))
+    # Customers made up for the test.
     good = spark.createDataFrame([(1, "A", "B", "e", "1", "a", "c", "k", T, "p")], RAW_CUSTOMER_SCHEMA)
     run_customer_silver(spark, good, target)
     bad = spark.createDataFrame([(3_000_000_000, "A", "B", "e", "1", "a", "c", "k", T, "p")], RAW_CUSTOMER_SCHEMA)

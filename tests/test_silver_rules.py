@@ -11,7 +11,8 @@ from silverline.schemas import RAW_CUSTOMER_SCHEMA
 D24 = dt.datetime(2024, 1, 1)
 D23 = dt.datetime(2023, 1, 1)
 
-# Input rows (customer_id, first, last, email, phone, address, city, country, created_at).
+# Input rows (customer_id, first, last, email, phone, address, city, country, created_at),
+# made up for the test.
 CASES = [
     ("standardize", [1, " Ada ", " Byron ", " ADA@Example.COM ", " +1-555-0001 ", " 1 Elm ", " Paris ", " Japan ", D24],
      [1, "ada@example.com", "+15550001", "1 Elm", "Paris", "Japan", D24, "Ada Byron"]),

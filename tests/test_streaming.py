@@ -99,6 +99,7 @@ def test_older_delete_removes_nothing_and_older_upsert_replaces_nothing(spark):
     from silverline.schemas import CUSTOMER_DELTA_SCHEMA, RAW_CUSTOMER_SCHEMA
 
     t = dt.datetime
+    # Customers and changes made up for the test.
     raw = spark.createDataFrame(
         [(1, "A", "B", "e", "1", "a", "c", "k", t(2024, 1, 1), "p"), (2, "A", "B", "e", "2", "a", "c", "k", t(2024, 1, 1), "p")],
         RAW_CUSTOMER_SCHEMA,
