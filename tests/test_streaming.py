@@ -38,7 +38,7 @@ def test_raw_to_silver_stream(spark, sf001, tmp_path):
     jobs.run_raw_to_silver(spark, src, out, ck, max_files_per_trigger=2).awaitTermination()
     # A restart with nothing new changes nothing; a replayed batch changes nothing.
     jobs.run_raw_to_silver(spark, src, out, ck).awaitTermination()
-    first = spark.read.parquet(f"{out}/batch/id=0")
+    first = spark.read.parquet(f"{out}/batch/epoch=0/id=0")
     jobs.MergeLog(spark, out).write_batch(first, 0)
     assert spark_rows(jobs.silver_result(spark, out)) == spark_rows(raw_to_silver(raw))
 
@@ -145,3 +145,15 @@ def test_landing_jobs_write_tables(spark, sf001):
     run_landing_to_silver(spark, raw, lines, f"{ns}.silver", f"{ns}.oversized")
     assert spark.table(f"{ns}.silver").count() > 0
     assert spark.table(f"{ns}.oversized").where("customer_id <= 2147483647").count() == 0
+
+
+def test_merge_log_compacts_across_epochs(spark, sf001, tmp_path):
+    from silverline.streaming.merge_log import MergeLog
+
+    raw = spark.read.parquet(f"{sf001}/raw_customer.parquet").withColumn("_part", F.abs(F.hash("customer_id", "created_at")) % 7)
+    log = MergeLog(spark, str(tmp_path / "state"), compact_every=3)
+    for b in range(7):
+        log.write_batch(changes.state_from_raw(raw.where(F.col("_part") == b).drop("_part")), b)
+    assert os.path.isdir(str(tmp_path / "state" / "snapshot" / "upto=5"))
+    assert log.next_batch_id() == 7
+    assert spark_rows(changes.silver_from_state(log.state())) == spark_rows(raw_to_silver(raw.drop("_part")))
