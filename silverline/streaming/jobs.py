@@ -185,25 +185,23 @@ def run_landing_to_raw(spark: SparkSession, lines_path: str, target: str, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        taken_dirs = [
-            f"{target}/taken/{d}"
-            for d in fs.child_dirs(spark_, f"{target}/taken")
-            if int(d[3:]) < batch_id and fs.is_complete(spark_, f"{target}/taken/{d}")
-        ]
+        # Each batch stores every delivery taken so far, so the next batch
+        # reads one folder, however many batches ran before.
+        previous = f"{target}/taken/id={batch_id - 1}"
         first = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-        if taken_dirs:
+        if batch_id > 0 and fs.is_complete(spark_, previous):
             # A name keeps the delivery that took it, even when that
             # delivery's lines span several batches.
-            taken = spark_.read.parquet(*taken_dirs).select("file_name", "landed_at")
+            taken = spark_.read.parquet(previous).select("file_name", "landed_at")
             new = first.join(taken.select("file_name"), "file_name", "left_anti")
             accepted = new.unionByName(taken)
         else:
-            new = accepted = first
+            accepted = first
         lines = batch.join(accepted, ["file_name", "landed_at"])
         parsed = landing.parse_lines(lines).cache()
         landing.good_rows(parsed).write.mode("overwrite").parquet(f"{target}/rows/id={batch_id}")
         landing.quarantine(parsed).write.mode("overwrite").parquet(f"{target}/quarantine/id={batch_id}")
-        new.write.mode("overwrite").parquet(f"{target}/taken/id={batch_id}")
+        accepted.write.mode("overwrite").parquet(f"{target}/taken/id={batch_id}")
         parsed.unpersist()
 
     stream = read_stream(spark, lines_path, LANDING_LINES_SCHEMA, max_files_per_trigger)
