@@ -31,7 +31,13 @@ def rank_versions(
     tie_breakers: Sequence[str | Column] = TIE_BREAK_COLUMNS,
     output: str = RANK_COLUMN,
 ) -> DataFrame:
-    """Number each key's rows from newest to oldest, starting at 1."""
+    """Number each key's rows from newest to oldest, starting at 1.
+
+    A plain window: all rows of a key are ranked in one task. Use it for a
+    top-k (``keep_latest``, where Catalyst limits rows before the shuffle);
+    for full ranks over keys that may be very large use
+    :func:`silverline.operators.history.rank_all_versions`.
+    """
     w = Window.partitionBy(*keys).orderBy(*version_order(order_by, tie_breakers))
     return df.withColumn(output, F.row_number().over(w))
 
