@@ -173,3 +173,32 @@ SELECT name AS check_name, CAST(value AS BIGINT) AS violations
 FROM c UNPIVOT (value FOR name IN (null_values, duplicate_keys, untrimmed_text, email_not_lower,
                                   phone_bad_chars, missing_keys, extra_keys))
 """)
+
+
+FRESHNESS_AS_OF = "2026-12-01 00:00:00"
+STALE_AFTER_DAYS = 365
+
+
+def silver_freshness(spark: SparkSession, tables_dir: str, as_of: str = FRESHNESS_AS_OF, stale_after_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Per canonical country (unmatched spellings as one NULL group): silver
+    customers, the oldest and newest record time, and the share of records
+    last updated more than ``stale_after_days`` before ``as_of``."""
+    silver = _silver(spark, tables_dir)
+    std = standardize_country_of(silver, read_country_alias(spark, tables_dir)).select("customer_id", "country_std")
+    cutoff = F.timestamp_add("DAY", F.lit(-stale_after_days), F.to_timestamp_ntz(F.lit(as_of)))
+    joined = silver.select("customer_id", "created_at").join(std, "customer_id")
+    return joined.groupBy("country_std").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min("created_at").alias("oldest_created_at"),
+        F.max("created_at").alias("newest_created_at"),
+        (F.count_if(F.col("created_at") < cutoff) / F.count(F.lit(1))).cast("double").alias("stale_share"),
+    )
+
+
+SILVER_FRESHNESS_SQL = with_silver(f"""
+SELECT a.country AS country_std, count(*) AS customers, min(s.created_at) AS oldest_created_at,
+       max(s.created_at) AS newest_created_at,
+       (count(*) FILTER (WHERE s.created_at < TIMESTAMP '{FRESHNESS_AS_OF}' - INTERVAL {STALE_AFTER_DAYS} DAY))::DOUBLE / count(*) AS stale_share
+FROM silver s LEFT JOIN country_alias a ON lower(s.country) = lower(a.alias)
+GROUP BY 1
+""")
