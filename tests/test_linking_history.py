@@ -103,3 +103,19 @@ def test_many_identical_copies_get_consecutive_ranks(spark, monkeypatch):
     by_rank = {r[0]: r[1] for r in rows}
     assert by_rank[1] == "Z B" and by_rank[5502] == "B B"
     assert {by_rank[i] for i in range(2, 5502)} == {"A B"}
+
+
+def test_long_chain_links_in_few_rounds(spark, caplog):
+    import logging
+
+    # A chain made up for the test: neighbours share an e-mail or a phone, ids shuffled.
+    n = 256
+    ids = list(range(1, n + 1))
+    random.Random(5).shuffle(ids)
+    rows = [(cid, f"c{pos // 2}@x.io", f"5550{(pos + 1) // 2:06d}") for pos, cid in enumerate(ids)]
+    silver = spark.createDataFrame([(c, e, p, "a", "c", "k", T, "A B") for c, e, p in rows], SILVER_SCHEMA)
+    with caplog.at_level(logging.INFO, logger="silverline.operators.linking"):
+        got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in linking.link_by_contact(silver).collect()}
+    assert got == {c: (1, n) for c in ids}
+    rounds = [r for r in caplog.records if "linking round" in r.getMessage()]
+    assert len(rounds) <= 16
