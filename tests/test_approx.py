@@ -1,9 +1,18 @@
 """Approximate answers against exact brute force on the same tables."""
 
 
+import os
+
+import pytest
+
 from silverline.plans import change_reports, raw_reports
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 def _rank_ok(values, q, answer, tol):
     values = sorted(values)
     n = len(values)
