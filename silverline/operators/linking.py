@@ -4,29 +4,19 @@ Two customers are linked when they share an e-mail (other than 'Unknown'
 and '') or a phone with at least 7 ASCII digits; clusters are the connected
 groups. The graph is kept as an incidence list (customer, contact value), so
 a contact shared by n customers costs n rows, never n^2 pairs.
-
-Components are found with alternating large-star and small-star steps on
-that edge list, which turn every component into a star around its smallest
-id in a logarithmic number of rounds (a chain of customers does not need
-one round per link). Each step cuts lineage with ``checkpoint()`` and the
-loop runs until the edges no longer change.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions import cleaning as fc
+from silverline.operators.components import component_labels, smallest_per_key
 from silverline.operators.dedup import keep_latest
-from silverline.session import ensure_checkpoint_dir
 
 KEY = "customer_id"
 
-log = logging.getLogger(__name__)
-
 
 def contact_incidence(silver: DataFrame) -> DataFrame:
     """(customer_id, contact) rows for the contacts that link customers."""
@@ -39,61 +29,14 @@ def contact_incidence(silver: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone)
 
 
-def _star_edges(incidence: DataFrame) -> DataFrame:
-    """Link each customer of a contact to that contact's smallest customer:
-    a star per contact, so a contact held by n customers gives n - 1 edges."""
-    holders = incidence.groupBy("contact").agg(F.min(KEY).alias("_hub"))
-    stars = incidence.join(holders, "contact").where(F.col(KEY) != F.col("_hub"))
-    return _both_ways(stars.select(F.col(KEY).alias("src"), F.col("_hub").alias("dst")))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """An undirected edge set stored as (src, dst) in both directions, once each."""
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def _large_star(adj: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's neighbourhood minimum."""
-    low = adj.groupBy("src").agg(F.min("dst").alias("_m")).withColumn("_m", F.least(F.col("src"), F.col("_m")))
-    moved = adj.join(low, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    return _both_ways(moved)
-
-
-def _small_star(adj: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    smaller = adj.where(F.col("dst") < F.col("src"))
-    low = smaller.groupBy("src").agg(F.min("dst").alias("_m"))
-    joined = smaller.join(low, "src")
-    neighbours = joined.where(F.col("dst") != F.col("_m")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    centre = joined.select(F.col("src"), F.col("_m").alias("dst")).distinct()
-    return _both_ways(neighbours.unionByName(centre))
-
-
 def connected_labels(incidence: DataFrame) -> DataFrame:
     """(customer_id, label) with label = smallest customer id of the component.
 
-    Large-star and small-star steps alternate until the edge set no longer
-    changes (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014); each component then is a star around its smallest id,
-    reached in a number of rounds logarithmic in the component size rather
-    than proportional to its diameter. Every step cuts lineage with
-    ``checkpoint()``.
+    Each contact links its customers to its smallest one: a star per contact,
+    so a contact held by n customers gives n - 1 edges.
     """
-    ensure_checkpoint_dir(incidence.sparkSession)
-    adj = _star_edges(incidence).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        nxt = _small_star(_large_star(adj).checkpoint()).checkpoint()
-        grown = nxt.join(adj, ["src", "dst"], "left_anti").limit(1).count()
-        shrunk = adj.join(nxt, ["src", "dst"], "left_anti").limit(1).count()
-        adj = nxt
-        log.info("linking round %d: edges %s", rounds, "changed" if grown or shrunk else "stable")
-        if not grown and not shrunk:
-            break
-    return adj.groupBy("src").agg(F.min("dst").alias("label")).select(
-        F.col("src").alias(KEY), F.least(F.col("src"), F.col("label")).alias("label")
-    )
+    stars = incidence.join(smallest_per_key(incidence, "contact", KEY, "_hub"), "contact").where(F.col(KEY) != F.col("_hub"))
+    return component_labels(stars.select(F.col(KEY).alias("src"), F.col("_hub").alias("dst")), KEY)
 
 
 def link_by_contact(silver: DataFrame) -> DataFrame:
