@@ -31,7 +31,7 @@ from silverline.sources.tables import read_table
 
 ORDER = 2
 #: A block ends with the slice of text that brings it to this many words.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: N-grams that one task adds up, about.
 RANGE_NGRAMS = 3_000_000
 #: Weight of the shorter n-gram's probability, in words seen after the context.
