@@ -1,12 +1,12 @@
-"""Near-copies by the Jaccard similarity of their word n-grams, without a loss.
+"""Near-copies by the Jaccard similarity of their word n-grams.
 
 All n-grams have one global order, that of their hashes, and the join cuts it
 into fragments (vertical partitioning):
 
 * Candidates. Two sets that are similar enough differ in k n-grams at most. Of
-  more than k fragments, at least one then holds the same n-grams in both, so only
-  documents with an equal fragment are compared. Documents that merely share a
-  passage have none, as a fragment draws on the whole text.
+  more than k fragments, some then hold the same n-grams in both, so only documents
+  with an equal fragment are compared. Documents that merely share a passage have
+  none, as a fragment draws on the whole text.
 * Overlaps. Candidates are compared in groups. Each fragment's partial overlaps
   are counted by themselves and summed per pair.
 
@@ -60,14 +60,19 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=8)
-def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The largest set size of each class, its number of fragments, and how many of
-    them two similar sets may both have empty.
+def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each class of set sizes: the largest size, the number of fragments, the
+    n-grams that a fragment needs to count, and how often the order is cut anew.
 
     A class reaches up to the largest set that can be similar to its smallest. So
     similar sets are in one class or neighbouring ones, and meet if every set also
     counts to the next class. There they differ in
     2 * (100 - percent) / (100 + percent) of the largest size at most.
+
+    Smaller fragments may come from a common passage alone, so they don't count.
+    Differences are spread by a hash and leave a third of the fragments untouched;
+    few fragments are drawn again from other hashes, so that the chance of none
+    that counts stays below one in a million for every pair.
     """
     tops, low = [], 1
     while low <= largest or len(tops) < 2:
@@ -75,40 +80,42 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np
         low = tops[-1] + 1
     tops.append(low * 100 // percent)
     differ = np.array(tops) * 2 * (100 - percent) // (100 + percent)
-    spare = np.where(differ > 4, 2 + differ // 12, 0)
-    return np.array(tops), np.where(differ > 0, differ + 1 + spare, 0), spare
+    fragments = np.where(differ > 0, differ + 1, 0)
+    needed = np.select([fragments >= 70, fragments >= 40], [4, 3], 2)
+    return np.array(tops), fragments, needed, -(-40 // np.maximum(fragments, 1))
 
 
 def fragment_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A key for every fragment of every set, and the set it belongs to.
 
-    Equal keys mean equal fragments of sets in one size class. Empty fragments say
-    little and are left out, unless a set has more of them than the class can spare;
-    sets of a class without differences are similar only if equal, and have no keys.
+    Equal keys mean equal fragments of sets in one size class. Sets of a class
+    without differences are similar only if equal, and have no keys.
     """
     sizes = np.diff(bounds)
-    tops, fragments, spare = size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length())
+    tops, fragments, needed, cuts = size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length())
     rows, spread = w.rows_of(bounds), w.mix(hashes)
-    keys, owners = [], []
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for step in (0, 1):
         kind = np.searchsorted(tops, sizes) + step
-        count = np.where(sizes > 0, fragments[kind], 0)
-        first = np.concatenate(([0], np.cumsum(count)))
-        used = count[rows] > 0
-        share = (hashes[used] >> np.uint64(32)) * count[rows[used]].astype(np.uint64) >> np.uint64(32)
-        at = first[rows[used]] + share.astype(np.int64)
-        starts = np.flatnonzero(np.diff(at, prepend=-1))
-        total = np.zeros(first[-1], np.uint64)
-        if len(starts):
-            total[at[starts]] = np.add.reduceat(spread[used], starts)
-        owner = w.rows_of(first)
-        empty = np.ones(first[-1], bool)
-        empty[at] = False
-        keep = ~empty | (w.sum_rows(empty, first) > spare[kind])[owner]
-        number = np.arange(first[-1]) - first[owner]
-        tag = (kind[owner].astype(np.uint64) << np.uint64(32)) + number.astype(np.uint64)
-        keys.append(w.mix(total + w.mix(tag + np.uint64(1)))[keep])
-        owners.append(owner[keep])
+        for cut in range(int(cuts[fragments > 0].max())):
+            count = np.where((sizes > 0) & (cuts[kind] > cut), fragments[kind], 0)
+            used = np.flatnonzero(count[rows])
+            if not len(used):
+                continue
+            first = np.concatenate(([0], np.cumsum(count)))
+            place = w.mix(hashes[used] + np.uint64(cut)) if cut else hashes[used]
+            number = ((place >> np.uint64(32)) * count[rows[used]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            at = first[rows[used]] + number
+            order = np.argsort(at, kind="stable") if cut else np.arange(len(at))
+            starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+            held = np.diff(np.append(starts, len(at)))
+            one = order[starts]
+            total = np.add.reduceat(spread[used][order], starts)
+            owner = rows[used[one]]
+            tag = (kind[owner].astype(np.uint64) << np.uint64(40)) + (number[one].astype(np.uint64) << np.uint64(8)) + np.uint64(cut)
+            counts = held >= needed[kind[owner]]
+            keys.append(w.mix(total + w.mix(tag + np.uint64(1)))[counts])
+            owners.append(owner[counts])
     return np.concatenate(keys), np.concatenate(owners)
 
 
