@@ -72,7 +72,7 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np
     Smaller fragments may come from a common passage alone, so they don't count.
     Differences are spread by a hash and leave a third of the fragments untouched;
     few fragments are drawn again from other hashes, so that the chance of none
-    that counts stays below one in a million for every pair.
+    that counts stays near one in a million for the least similar pairs.
     """
     tops, low = [], 1
     while low <= largest or len(tops) < 2:
