@@ -225,7 +225,7 @@ def verified_links(docs: DataFrame, described: DataFrame, groups: DataFrame, n:
     blocks = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
     members = stored(groups.join(blocks, "label").join(chosen, "node").select("node", "label", "blocks", "one.*"), "join-groups")
     same = members.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    texts = _keyed(docs).join(same, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    texts = _keyed(docs).join(same.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches):
