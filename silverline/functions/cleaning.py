@@ -100,5 +100,5 @@ def email_shape_ok(c: Column | str) -> Column:
 def phone_shape_ok(c: Column | str) -> Column:
     """7 to 15 ASCII digits and at most one '+', only as the first character."""
     c = _col(c)
-    plus_after_first = F.instr(c.substr(2, 1 << 30), "+") > 0
+    plus_after_first = F.instr(F.substr(c, F.lit(2)), "+") > 0
     return ascii_digit_count(c).between(7, 15) & ~plus_after_first

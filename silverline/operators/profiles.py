@@ -232,7 +232,7 @@ RESIDUAL_WHITESPACE = "\t\n\r\u00a0\u200b\ufeff"
 
 def residual_whitespace_report(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = columns or ["email", "phone", "address", "city", "country", "full_name"]
-    pattern = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in RESIDUAL_WHITESPACE) + "]|^ | $"
+    pattern = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in RESIDUAL_WHITESPACE) + r"]|^ | \z"
     aggs = [F.count_if(F.col(c).rlike(pattern)).alias(f"rows_affected__{c}") for c in columns]
     return _unpivot(silver.agg(*aggs), columns, ["rows_affected"])
 

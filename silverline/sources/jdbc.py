@@ -139,7 +139,7 @@ def write_jdbc(
     staging_name = f"{name}__staging_{uuid.uuid4().hex[:8]}"
     staging = f"{schema}.{staging_name}" if schema else staging_name
     opts = jdbc_write_options(url, staging, batch_size, max_connections, properties)
-    df.coalesce(max_connections).write.format("jdbc").options(**opts).mode("overwrite").save()
+    df.repartition(max_connections).write.format("jdbc").options(**opts).mode("overwrite").save()
     swap = swap_statements or postgres_swap
     execute_statements(df.sparkSession, url, swap(staging, table), properties)
 

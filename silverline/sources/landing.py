@@ -45,7 +45,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def _strip(line: Column, line_no: Column) -> Column:
     no_cr = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
-    return F.when((line_no == 1) & no_cr.startswith(BOM), F.substring(no_cr, 2, 1 << 30)).otherwise(no_cr)
+    return F.when((line_no == 1) & no_cr.startswith(BOM), F.substr(no_cr, F.lit(2))).otherwise(no_cr)
 
 
 def is_skipped(line: Column, line_no: Column) -> Column:
