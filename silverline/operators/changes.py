@@ -90,17 +90,20 @@ def change_outcomes(raw: DataFrame, unique: DataFrame) -> DataFrame:
     """What became of each change: ``applied`` (its version is the key's
     winner after the merge), ``superseded`` (a newer version or the tie rule
     won), ``invalid`` (an upsert without a time or phone) or ``set_aside``
-    (NULL op or key, or an unknown op). One row per change_id."""
+    (NULL op or key, or an unknown op). One row per change_id.
+
+    Versions meet the winner by key and time, so a customer with very many
+    changes is spread over tasks; a version of another time has lost."""
     versions = change_versions(unique, keep=["change_id"])
     winners = merge_state(state_from_raw(raw), versions.drop("change_id"))
-    w = winners.select(KEY, *[F.col(c).alias(f"_w_{c}") for c in STATE_COLUMNS if c != KEY])
+    compared = [c for c in STATE_COLUMNS if c not in (KEY, "created_at")]
+    w = winners.select(KEY, "created_at", *[F.col(c).alias(f"_w_{c}") for c in compared])
     same = None
-    for c in STATE_COLUMNS:
-        if c == KEY:
-            continue
+    for c in compared:
         term = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
         same = term if same is None else same & term
-    applied = versions.join(w, KEY, "left").select("change_id", same.alias("_applied"))
+    won = F.col(f"_w_{DELETE_FLAG}").isNotNull() & same
+    applied = versions.join(w, [KEY, "created_at"], "left").select("change_id", won.alias("_applied"))
     op = F.col("op")
     outcome = (
         F.when(op.isNull() | F.col(KEY).isNull() | ~op.isin(*UPSERT_OPS, DELETE_OP), F.lit("set_aside"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from silverline.operators import changes
 from silverline.plans.change_reports import unique_changes
 from silverline.plans.silver import clean_versions_sql, raw_to_silver, with_silver
-from silverline.session import scratch_path
+from silverline.session import ensure_checkpoint_dir, scratch_path
 from silverline.sources.tables import read_customer_delta, read_raw_customer
 from silverline.streaming.merge_log import MergeLog
 
@@ -16,8 +16,9 @@ from silverline.streaming.merge_log import MergeLog
 def apply_changes(spark: SparkSession, silver_folder: str, delta: DataFrame, initial_raw: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
     """Upsert and delete the feed's changes into the stored silver state.
 
-    Copies of a change count once; changes with a NULL op or key are set
-    aside under ``<silver_folder>/set_aside``. The state starts from
+    Changes with a NULL op or key are set aside, each once, under
+    ``<silver_folder>/set_aside``. Copies of the others need no removal, as
+    keeping the newest version ignores repeats. The state starts from
     ``initial_raw`` when the folder holds none. Applying the same changes
     again leaves the table unchanged: newest-version selection is
     idempotent. Returns the silver rows after the merge.
@@ -25,11 +26,10 @@ def apply_changes(spark: SparkSession, silver_folder: str, delta: DataFrame, ini
     log = MergeLog(spark, silver_folder)
     if initial_raw is not None:
         log.initialize(changes.latest_state(changes.state_from_raw(initial_raw)))
-    unique = unique_changes(delta)
     if batch_id is None:
         batch_id = log.next_batch_id()
-    changes.set_aside_changes(unique).write.mode("overwrite").parquet(f"{silver_folder}/set_aside/id={batch_id}")
-    log.write_batch(changes.change_versions(unique), batch_id)
+    unique_changes(changes.set_aside_changes(delta)).write.mode("overwrite").parquet(f"{silver_folder}/set_aside/id={batch_id}")
+    log.write_batch(changes.change_versions(delta), batch_id)
     return changes.silver_from_state(log.state())
 
 
@@ -83,7 +83,9 @@ WHERE b.customer_id IS NULL OR a.customer_id IS NULL
 
 def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes later than a 24-hour event-time watermark, with the watermark and how late they are."""
-    return changes.late_changes(unique_changes(read_customer_delta(spark, tables_dir)))
+    ensure_checkpoint_dir(spark)
+    # Read several times for the watermark, so de-duplicated only once.
+    return changes.late_changes(unique_changes(read_customer_delta(spark, tables_dir)).checkpoint())
 
 
 _WATERMARKED_CTE = """

@@ -13,8 +13,9 @@ read what the job has produced so far.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,7 +88,8 @@ def run_dedup_changes(spark: SparkSession, delta_path: str, target: str, checkpo
 
     Copies share ``ingested_at``, so a 24-hour watermark on it bounds the
     de-duplication state without letting any copy through. The file sink
-    commits each batch exactly once.
+    commits each batch exactly once. Changes must come in ingested_at order;
+    wait with :func:`await_dedup_changes`, which fails when some came too late.
     """
     stream = read_stream(spark, delta_path, CUSTOMER_DELTA_SCHEMA, max_files_per_trigger)
     # Watermarks need a zone-aware timestamp; the cast keeps the order.
@@ -103,74 +105,105 @@ def run_dedup_changes(spark: SparkSession, delta_path: str, target: str, checkpo
     return writer.start()
 
 
+def await_dedup_changes(query: StreamingQuery) -> None:
+    """Wait for the de-duplication to end. Spark drops changes older than the
+    watermark without a word, so the run fails as soon as it reports any."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(2)
+        dropped = sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
+        if dropped:
+            query.stop()
+            raise ValueError(f"changes must come in ingested_at order: {dropped} came over 24 hours late and are missing from the output")
+
+
 def dedup_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CUSTOMER_DELTA_SCHEMA).parquet(target)
 
 
 # ---- hourly change volumes ------------------------------------------------------
 
+VOLUME_COLUMNS = ["change_id", "op", "created_at", "ingested_at"]
+VOLUME_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, op string, changes long"
+
+
+def _instant(value: datetime | None) -> Column:
+    return F.lit(None if value is None else value.isoformat(" ")).cast("timestamp_ntz")
+
+
+def _on_time_counts(unique: DataFrame, newest_before: datetime | None) -> DataFrame:
+    marked = changes.with_watermark(unique, carried_max=_instant(newest_before))
+    return changes.hourly_change_counts(marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark"))))
+
+
+def _sum_windows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end", "op").agg(F.sum("changes").cast("long").alias("changes"))
+
+
 def run_change_volume_windows(spark: SparkSession, delta_path: str, target: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count distinct changes per hour of event time and op, dropping changes
     later than a 24-hour watermark, and emit each window once it is final.
 
     A change is late when its created_at is older than the greatest
     created_at of all changes that arrived strictly before it, minus 24
-    hours. The batch handler carries that greatest time and the counts of
-    windows not yet final from one batch to the next as small state tables
-    stored under the batch id, so a replayed batch recomputes the same
-    result.
+    hours. Changes of the newest arrival time are held back until the next
+    batch, which may bring copies of them or more changes of that time; so
+    the counts do not depend on where batches end. The held changes, the
+    greatest created_at and the windows not yet final are stored under the
+    batch id, so a replayed batch recomputes the same result.
+
+    Changes must come in ingested_at order: one that arrives after its time
+    was counted fails the run.
     """
-    state_root = f"{target}/state"
-
-    def state_path(batch_id: int) -> str:
-        return f"{state_root}/id={batch_id}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        prev = state_path(batch_id - 1)
-        if batch_id > 0 and fs.is_complete(spark_, prev + "/max"):
-            carried = spark_.read.parquet(prev + "/max").select("max_created_at")
-            carried_max = carried.scalar()
-            open_windows = spark_.read.parquet(prev + "/open")
-        else:
-            carried_max = None
-            open_windows = None
-        unique = batch.dropDuplicates(["change_id"])
-        marked = changes.with_watermark(unique, carried_max=carried_max)
-        on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
-        counts = changes.hourly_change_counts(on_time)
+        state, previous = (f"{target}/state/id={i}" for i in (batch_id, batch_id - 1))
+        rows = batch.select(*VOLUME_COLUMNS)
+        counted_until = newest_before = open_windows = None
+        if batch_id > 0:
+            counted_until, newest_before = spark_.read.parquet(f"{previous}/seen").first()
+            rows = rows.unionByName(spark_.read.parquet(f"{previous}/held"))
+            open_windows = spark_.read.parquet(f"{previous}/open")
+        unique = rows.dropDuplicates(["change_id"]).persist()
+        oldest, newest = unique.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        if counted_until and oldest and oldest <= counted_until:
+            raise ValueError(f"changes must come in ingested_at order: {oldest} came after {counted_until} was counted")
+        is_settled = F.coalesce(F.col("ingested_at") < _instant(newest), F.lit(False))
+        settled = unique.where(is_settled)
+        counts = _on_time_counts(settled, newest_before)
         if open_windows is not None:
-            counts = counts.unionByName(open_windows).groupBy("window_start", "window_end", "op").agg(F.sum("changes").alias("changes"))
-        batch_max = unique.agg(F.max("created_at").alias("m")).select("m").scalar()
-        new_max = batch_max if carried_max is None else F.greatest(batch_max, carried_max)
-        watermark = F.timestamp_add("HOUR", F.lit(-24), new_max)
-        counts = counts.withColumn("_final", F.coalesce(F.col("window_end") <= watermark, F.lit(False))).cache()
+            counts = _sum_windows(counts.unionByName(open_windows))
+        last_arrival, last_event = settled.agg(F.max("ingested_at"), F.max("created_at")).first()
+        counted_until = last_arrival or counted_until
+        newest_before = max(filter(None, (last_event, newest_before)), default=None)
+        watermark = F.timestamp_add("HOUR", F.lit(-24), _instant(newest_before))
+        counts = counts.withColumn("_final", F.coalesce(F.col("window_end") <= watermark, F.lit(False))).persist()
         counts.where("_final").drop("_final").write.mode("overwrite").parquet(f"{target}/final/id={batch_id}")
-        counts.where("NOT _final").drop("_final").write.mode("overwrite").parquet(state_path(batch_id) + "/open")
-        spark_.range(1).select(new_max.alias("max_created_at")).write.mode("overwrite").parquet(state_path(batch_id) + "/max")
+        counts.where("NOT _final").drop("_final").write.mode("overwrite").parquet(f"{state}/open")
+        unique.where(~is_settled).write.mode("overwrite").parquet(f"{state}/held")
+        seen = spark_.range(1).select(_instant(counted_until).alias("counted_until"), _instant(newest_before).alias("newest_before"))
+        seen.write.mode("overwrite").parquet(f"{state}/seen")
         counts.unpersist()
+        unique.unpersist()
 
     stream = read_stream(spark, delta_path, CUSTOMER_DELTA_SCHEMA, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "change_volume_windows")
 
 
 def change_volume_result(spark: SparkSession, target: str, flush: bool = True) -> DataFrame:
-    """Emitted windows; with ``flush`` also the windows still open after the
-    last batch (at the end of a bounded feed every window is final)."""
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, op string, changes long"
-    parts = [
-        spark.read.parquet(f"{target}/final/{d}")
-        for d in fs.child_dirs(spark, f"{target}/final")
-        if fs.is_complete(spark, f"{target}/final/{d}")
-    ]
+    """Emitted windows; with ``flush`` also the changes held back and the windows
+    still open after the last batch (at the end of a feed every window is final)."""
+    done = [d for d in fs.child_dirs(spark, f"{target}/state") if fs.is_complete(spark, f"{target}/state/{d}/seen")]
+    if not done:
+        return spark.createDataFrame([], VOLUME_SCHEMA)
+    out = spark.read.schema(VOLUME_SCHEMA).parquet(*[f"{target}/final/{d}" for d in done])
     if flush:
-        ids = [int(d[3:]) for d in fs.child_dirs(spark, f"{target}/state") if fs.is_complete(spark, f"{target}/state/{d}/open")]
-        if ids:
-            parts.append(spark.read.parquet(f"{target}/state/id={max(ids)}/open"))
-    out = spark.createDataFrame([], schema)
-    for p in parts:
-        out = out.unionByName(p)
-    return out.groupBy("window_start", "window_end", "op").agg(F.sum("changes").cast("long").alias("changes"))
+        state = f"{target}/state/id={max(int(d[3:]) for d in done)}"
+        _, newest_before = spark.read.parquet(f"{state}/seen").first()
+        out = out.unionByName(spark.read.schema(VOLUME_SCHEMA).parquet(f"{state}/open"))
+        out = out.unionByName(_on_time_counts(spark.read.parquet(f"{state}/held"), newest_before))
+    return _sum_windows(out)
 
 
 # ---- landed files -> raw rows ---------------------------------------------------

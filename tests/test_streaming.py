@@ -1,7 +1,9 @@
 """Streaming jobs give the batch answer for any batch sizes, stops and restarts."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -94,8 +96,6 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
 
 
 def test_older_delete_removes_nothing_and_older_upsert_replaces_nothing(spark):
-    import datetime as dt
-
     from silverline.schemas import CUSTOMER_DELTA_SCHEMA, RAW_CUSTOMER_SCHEMA
 
     t = dt.datetime
@@ -157,3 +157,49 @@ def test_merge_log_compacts_across_epochs(spark, sf001, tmp_path):
     assert os.path.isdir(str(tmp_path / "state" / "snapshot" / "upto=5"))
     assert log.next_batch_id() == 7
     assert spark_rows(changes.silver_from_state(log.state())) == spark_rows(raw_to_silver(raw.drop("_part")))
+
+
+def change_files(spark, folder, *files):
+    """One file per list of (change_id, created_at, ingested_at), taken in this order."""
+    from silverline.schemas import CUSTOMER_DELTA_SCHEMA
+
+    os.makedirs(f"{folder}/all")
+    for n, file in enumerate(files):
+        rows = [(i, 1, "u", None, None, None, "1", None, None, None, created, arrived) for i, created, arrived in file]
+        spark.createDataFrame(rows, CUSTOMER_DELTA_SCHEMA).coalesce(1).write.parquet(f"{folder}/{n}")
+        (name,) = [x for x in os.listdir(f"{folder}/{n}") if x.endswith(".parquet")]
+        os.link(f"{folder}/{n}/{name}", f"{folder}/all/{n}.parquet")
+        os.utime(f"{folder}/all/{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    return f"{folder}/all"
+
+
+def day(n, hour=0):
+    return dt.datetime(2026, 1, n, hour)
+
+
+def test_change_windows_do_not_depend_on_batches(spark, tmp_path):
+    # Changes made up for the test: 1 is delivered twice, and 2 and 3 arrive at
+    # the same time, so 2 must not make the older 3 late. 4 is late, 5 is not.
+    src = change_files(
+        spark, str(tmp_path / "in"),
+        [(1, day(1), day(1, 1))],
+        [(1, day(1), day(1, 1)), (2, day(9), day(9, 1))],
+        [(3, day(2), day(9, 1))],
+        [(4, day(3), day(10)), (5, day(8, 5), day(10))],
+    )
+    for files in (1, 2, 4):
+        out, ck = str(tmp_path / f"out{files}"), str(tmp_path / f"ck{files}")
+        jobs.run_change_volume_windows(spark, src, out, ck, max_files_per_trigger=files).awaitTermination()
+        got = {r["window_start"]: r["changes"] for r in jobs.change_volume_result(spark, out).collect()}
+        assert got == {day(1): 1, day(9): 1, day(2): 1, day(8, 5): 1}
+
+
+def test_streams_fail_on_changes_out_of_order(spark, tmp_path):
+    # Changes made up for the test; the third file is days older than the second.
+    src = change_files(spark, str(tmp_path / "in"), *[[(i, day(n), day(n, 1)), (i + 10, day(n), day(n, 2))] for i, n in enumerate((5, 20, 6, 7))])
+    query = jobs.run_dedup_changes(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
+    with pytest.raises(ValueError, match="ingested_at order"):
+        jobs.await_dedup_changes(query)
+    query = jobs.run_change_volume_windows(spark, src, str(tmp_path / "out2"), str(tmp_path / "ck2"), max_files_per_trigger=1)
+    with pytest.raises(Exception, match="ingested_at order"):
+        query.awaitTermination()
