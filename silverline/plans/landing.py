@@ -16,8 +16,11 @@ from silverline.sources.tables import read_landing_lines, read_raw_customer
 
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed raw rows parsed from landed CSV export lines (each line counted once)."""
-    return landing.ingest_lines(read_landing_lines(spark, tables_dir))
+    """Typed raw rows parsed from landed CSV export lines (each line counted once),
+    appended to a table; bad lines go to a quarantine table beside it."""
+    namespace = catalog.scratch_namespace(spark, "landing")
+    ingest_landing(spark, read_landing_lines(spark, tables_dir), f"{namespace}.landed_customer", f"{namespace}.landing_quarantine")
+    return spark.table(f"{namespace}.landed_customer")
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +73,12 @@ def run_landing_to_silver(spark: SparkSession, raw: DataFrame, lines: DataFrame,
 
 
 def landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver over raw and landed versions together; keys too large for 32 bits are set aside."""
-    silver, _ = landing_silver(read_raw_customer(spark, tables_dir), landing.ingest_lines(read_landing_lines(spark, tables_dir)))
-    return silver
+    """Silver over raw and landed versions together; versions whose key is too
+    large for 32 bits go to a quarantine table beside it."""
+    namespace = catalog.scratch_namespace(spark, "landing")
+    raw, lines = read_raw_customer(spark, tables_dir), read_landing_lines(spark, tables_dir)
+    run_landing_to_silver(spark, raw, lines, f"{namespace}.silver_customer", f"{namespace}.oversized_keys")
+    return spark.table(f"{namespace}.silver_customer")
 
 
 _FIELD_RE2 = '"(?:[^"]|"")*"|[^,"]*'

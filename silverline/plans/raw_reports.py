@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from silverline.operators import audit, profiles
 from silverline.plans.silver import CLEAN_VERSIONS_WIDE_SQL, CLEANED_TUPLE_SQL
 from silverline.schemas import RAW_CUSTOMER_SCHEMA
+from silverline.sources import catalog
 from silverline.sources.tables import read_customer_delta, read_raw_customer
 
 AS_OF = "2026-12-01 00:00:00"
@@ -211,8 +212,11 @@ SELECT CAST(date_trunc('month', first_seen) AS DATE) AS cohort_month, count(*) A
 
 
 def reconcile_silver_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts before and after cleaning, with the reasons rows were removed."""
-    return audit.reconcile_counts(read_raw_customer(spark, tables_dir))
+    """Row counts before and after cleaning, with the reasons rows were removed.
+    They are recorded in a table with the time of the run, and read from it."""
+    table = f"{catalog.scratch_namespace(spark, 'reconcile')}.silver_runs"
+    audit.record_counts(audit.reconcile_counts(read_raw_customer(spark, tables_dir)), table)
+    return spark.table(table).drop("recorded_at")
 
 
 RECONCILE_SILVER_COUNTS_SQL = """
@@ -254,8 +258,9 @@ FROM raw_customer
 
 
 def check_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declared against actual raw schema; reads metadata only."""
-    raw = read_raw_customer(spark, tables_dir)
+    """Declared against actual raw schema; reads metadata only. The run stops
+    when they differ, so that no cleaning follows."""
+    raw = require_raw_schema(read_raw_customer(spark, tables_dir))
     return spark.createDataFrame(profiles.check_schema(raw.schema), profiles.SCHEMA_CHECK_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from silverline.operators import audit, profiles
 from silverline.operators.cleaning import clean_versions, to_silver_columns
 from silverline.operators.dedup import keep_latest
+from silverline.session import ensure_checkpoint_dir
 from silverline.sources import catalog
 from silverline.sources.tables import read_raw_customer
 
@@ -35,8 +36,11 @@ def raw_to_silver(raw: DataFrame) -> DataFrame:
 
 
 def raw_to_silver_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver customers from the folder's ``raw_customer`` table."""
-    return raw_to_silver(read_raw_customer(spark, tables_dir))
+    """The silver table built from the folder's ``raw_customer`` table by the whole
+    job: schema report, cleaning, checks and staged replacement."""
+    table = f"{catalog.scratch_namespace(spark, 'silver')}.silver_customer"
+    run_customer_silver(spark, read_raw_customer(spark, tables_dir), table)
+    return spark.table(table)
 
 
 def clean_versions_sql(key: str = "CAST(customer_id AS INTEGER)", table: str = "raw_customer", extra_where: str = "TRUE", extra_columns: str = "") -> str:
@@ -87,7 +91,8 @@ def with_silver(body: str) -> str:
 def run_customer_silver(spark: SparkSession, raw: DataFrame, target_table: str, write=None) -> dict:
     """The cleaning job end to end: create the target namespace if missing,
     report and check the source schema, clean, replace the target table
-    only once the new rows are complete, and return both row counts.
+    only once the new rows are complete and pass the silver checks, and
+    return the counts of raw and written rows.
 
     ``raw`` is any reader of the raw table, for example
     :func:`silverline.sources.jdbc.read_jdbc` split on ``customer_id`` or
@@ -99,16 +104,24 @@ def run_customer_silver(spark: SparkSession, raw: DataFrame, target_table: str,
     namespace, _, _ = target_table.rpartition(".")
     if namespace and write is None:
         catalog.ensure_schema(spark, namespace)
-    for name, data_type, nullable in profiles.schema_rows(raw.schema):
-        log.info("source column %s %s nullable=%s", name, data_type, nullable)
+    for column in profiles.inspect_schema(raw).collect():
+        log.info("source column %s %s nullable=%s", *column)
     bad = [r for r in profiles.check_schema(raw.schema) if r[4] != "ok"]
     if bad:
         raise ValueError(f"raw table does not have the declared schema: {bad}")
     silver = raw_to_silver(raw)
+
+    def check(rows: DataFrame) -> None:
+        audit.gate(audit.silver_checks(rows, raw))
+
     if write is None:
-        catalog.replace_table(silver, target_table)
+        catalog.replace_table(silver, target_table, check=check)
+        written = spark.table(target_table)
     else:
-        write(silver)
-    counts = audit.reconcile_counts(raw).first().asDict()
+        ensure_checkpoint_dir(spark)
+        written = silver.checkpoint()  # the rows checked are the rows written
+        check(written)
+        write(written)
+    counts = audit.reconcile_counts(raw, written.count()).first().asDict()
     log.info("raw rows %s, silver rows %s", counts["raw_rows"], counts["silver_rows"])
     return counts

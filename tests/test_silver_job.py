@@ -56,3 +56,33 @@ def test_custom_writer_receives_silver(spark, sf001, tmp_path):
     run_customer_silver(spark, raw, "unused.silver_customer", write=lambda df: df.write.parquet(folder))
     assert spark.read.parquet(folder).count() == raw_to_silver(raw).count()
     assert not spark.catalog.databaseExists("unused")
+
+
+def test_rows_that_break_a_promise_are_not_published(spark, monkeypatch):
+    from silverline.plans import silver
+
+    target = f"{catalog.scratch_namespace(spark, 'silver_gate')}.silver_customer"
+    # Customers made up for the test.
+    raw = spark.createDataFrame([(i, "A", "B", "e", "1", "a", "c", "k", T, "p") for i in (1, 2)], RAW_CUSTOMER_SCHEMA)
+    run_customer_silver(spark, raw.where("customer_id = 1"), target)
+    monkeypatch.setattr(silver, "raw_to_silver", lambda rows: raw_to_silver(rows).unionByName(raw_to_silver(rows)))
+    with pytest.raises(ValueError, match="duplicate_keys"):
+        run_customer_silver(spark, raw, target)
+    assert [r["customer_id"] for r in spark.table(target).collect()] == [1]
+
+
+def test_gate_runs_the_checks_at_once(spark):
+    from silverline.operators.audit import gate
+
+    with pytest.raises(ValueError, match="null_values"):
+        gate(spark.createDataFrame([("null_values", 7), ("extra_keys", 0)], "check_name string, violations long"))
+
+
+def test_counts_are_recorded_with_each_run(spark, sf0001):
+    from silverline.operators.audit import reconcile_counts, record_counts
+
+    table = f"{catalog.scratch_namespace(spark, 'counts')}.silver_runs"
+    raw = spark.read.parquet(f"{sf0001}/raw_customer.parquet")
+    for _ in range(2):
+        record_counts(reconcile_counts(raw), table)
+    assert [r["raw_rows"] for r in spark.table(table).where("recorded_at is not null").collect()] == [raw.count()] * 2
