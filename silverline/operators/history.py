@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators.cleaning import clean_versions, combine_columns, to_silver_columns
 from silverline.operators.dedup import keep_latest
-from silverline.operators.scan import largest_group, ordered_scan
+from silverline.operators.scan import ordered_scan
 from silverline.schemas import CONTACT_COLUMNS, SILVER_COLUMNS, TIE_BREAK_COLUMNS
 
 KEY = "customer_id"
@@ -32,22 +32,14 @@ def rank_all_versions(cleaned: DataFrame, output: str = "version_rank") -> DataF
 
     Rows are first reduced to distinct versions with a count (partial
     aggregation collapses repeats before the shuffle). A version's first
-    rank is (rows of the key at newer times) + (rows at its time with a
-    smaller tuple) + 1; both terms are running sums computed by
+    rank is one more than the rows before it in this order, a running sum of
     :func:`ordered_scan`, which splits a very large key over many tasks.
     Each version is then expanded into its rows in chunks spread over tasks.
     """
     version_cols = [KEY, TIME, *TIE_BREAK_COLUMNS]
-    # Rows per key bound every reduced table below, and cost one key-only pass.
-    bound = largest_group(cleaned, [KEY])
     versions = cleaned.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ties = [F.col(c).asc() for c in TIE_BREAK_COLUMNS]
-    versions = ordered_scan(versions, [KEY, TIME], ties, sum_cols=["_n"], largest=bound)
-    per_time = versions.groupBy(KEY, TIME).agg(F.sum("_n").alias("_at_time"))
-    offsets = ordered_scan(per_time, [KEY], [F.col(TIME).desc()], sum_cols=["_at_time"], largest=bound)
-    first = versions.join(offsets.select(KEY, TIME, "sum_before__at_time"), [KEY, TIME]).withColumn(
-        "_first", F.col("sum_before__at_time") + F.col("sum_before__n") + 1
-    )
+    newest_first = [F.col(TIME).desc(), *[F.col(c).asc() for c in TIE_BREAK_COLUMNS]]
+    first = ordered_scan(versions, [KEY], newest_first, sum_cols=["_n"]).withColumn("_first", F.col("sum_before__n") + 1)
     chunks = first.select(
         *version_cols, "_first", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(EXPAND_CHUNK))).alias("_chunk")
     )
@@ -63,39 +55,28 @@ def version_history(raw: DataFrame) -> DataFrame:
     return combine_columns(ranked).select(*SILVER_COLUMNS, "version_rank")
 
 
+def versions_by_time(raw: DataFrame) -> DataFrame:
+    """The best-ranked row of each customer and valid time: a top-1 with a
+    partial limit before the shuffle."""
+    best = keep_latest(clean_versions(raw), keys=(KEY, TIME))
+    return best.select(KEY, *CONTACT_COLUMNS, F.concat_ws(" ", "first_name", "last_name").alias("full_name"), F.col(TIME).alias("valid_from"))
+
+
 def validity_periods(raw: DataFrame) -> DataFrame:
     """One period per (customer, distinct valid time): the best-ranked row at
-    that time, valid until the customer's next newer time.
-
-    The best row per (key, time) is a top-1 with a partial limit before the
-    shuffle; the per-key ``lead`` is an :func:`ordered_scan` over one row
-    per distinct time.
-    """
-    cleaned = clean_versions(raw)
-    best = keep_latest(cleaned, keys=(KEY, TIME))
-    bound = largest_group(cleaned, [KEY])
-    periods = ordered_scan(best, [KEY], [F.col(TIME).asc()], lead_cols=[TIME], largest=bound).withColumnRenamed(f"next_{TIME}", "valid_to")
-    return periods.select(
-        KEY,
-        *CONTACT_COLUMNS,
-        F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
-        F.col(TIME).alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    that time, valid until the customer's next newer time."""
+    versions = versions_by_time(raw)
+    periods = ordered_scan(versions, [KEY], [F.col("valid_from").asc()], lead_cols=["valid_from"])
+    valid_to = F.col("next_valid_from")
+    return periods.select(*versions.columns, valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 CHANGE_COLUMNS = ["email", "phone", "address", "city", "country", "full_name"]
 
 
-def field_changes(periods: DataFrame, columns: list[str] = CHANGE_COLUMNS, largest: int | None = None) -> DataFrame:
-    """One row per column whose value differs between consecutive periods.
-
-    ``largest`` bounds the periods per key (for example the rows per key of
-    the raw table); without it the periods are counted per key first."""
-    scanned = ordered_scan(
-        periods.select(KEY, "valid_from", *columns), [KEY], [F.col("valid_from").asc()], lag_cols=list(columns), largest=largest
-    )
+def field_changes(versions: DataFrame, columns: list[str] = CHANGE_COLUMNS) -> DataFrame:
+    """One row per column whose value differs between a customer's consecutive times."""
+    scanned = ordered_scan(versions.select(KEY, "valid_from", *columns), [KEY], [F.col("valid_from").asc()], lag_cols=list(columns))
     with_prev = scanned.where(~F.col("is_first"))
     entries = F.array(
         *[

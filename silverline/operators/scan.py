@@ -2,9 +2,8 @@
 
 ``Window.partitionBy(key).orderBy(...)`` puts all rows of a key in one task.
 :func:`ordered_scan` computes the same previous-row values, next-row values
-and exclusive running sums. When a key is too large for one task it
-range-partitions the rows by (key, order) first, so that key spans many
-partitions:
+and exclusive running sums over rows range-partitioned by (key, order), so
+that a large key spans many partitions:
 
 1. range-partition by (keys, order) and checkpoint, which fixes each row's
    partition id (the lineage is cut, so a recomputation cannot move rows);
@@ -25,10 +24,6 @@ from pyspark.sql import functions as F
 from silverline.session import ensure_checkpoint_dir
 
 
-# Keys up to this many rows are scanned with a plain window in one task.
-MAX_ROWS_PER_TASK = 2_000_000
-
-
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,49 +32,14 @@ def ordered_scan(
     lead_cols: Sequence[str] = (),
     sum_cols: Sequence[str] = (),
     partitions: int | None = None,
-    max_rows_per_task: int | None = MAX_ROWS_PER_TASK,
-    largest: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` (value of the previous row of the key in ``order``)
     for ``lag_cols``, ``next_<c>`` for ``lead_cols``, ``sum_before_<c>``
     (sum over all earlier rows of the key) for ``sum_cols`` and ``is_first``.
 
     ``order`` must make rows of a key unique, as a window's frame would need.
-    When the largest key has at most ``max_rows_per_task`` rows a plain
-    window is used, otherwise the range-partitioned scan;
-    ``max_rows_per_task=None`` always uses the latter. ``largest`` is an
-    upper bound on rows per key known to the caller (for example from
-    :func:`largest_group` over a cheaper input); without it the rows of
-    ``df`` are counted per key.
     """
     keys = list(keys)
-    if max_rows_per_task is not None:
-        if largest is None:
-            largest = largest_group(df, keys)
-        if largest <= max_rows_per_task:
-            return _window_scan(df, keys, order, lag_cols, lead_cols, sum_cols)
-    return _range_scan(df, keys, order, lag_cols, lead_cols, sum_cols, partitions)
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest key (0 for no rows); only the key columns are read."""
-    found = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(found or 0)
-
-
-def _window_scan(df, keys, order, lag_cols, lead_cols, sum_cols) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    return df.select(
-        *df.columns,
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in lag_cols],
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in lead_cols],
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"sum_before_{c}") for c in sum_cols],
-        (F.row_number().over(w) == 1).alias("is_first"),
-    )
-
-
-def _range_scan(df, keys, order, lag_cols, lead_cols, sum_cols, partitions) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

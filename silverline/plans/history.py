@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from silverline.operators import history
-from silverline.operators.cleaning import valid_versions
-from silverline.operators.scan import largest_group
 from silverline.plans.silver import CLEAN_VERSIONS_SQL, SILVER_SELECT_SQL, VERSION_ORDER_SQL, clean_versions_sql
 from silverline.sources.tables import read_raw_customer
 
@@ -51,9 +49,7 @@ CUSTOMER_SCD2_HISTORY_SQL = f"WITH {_PERIODS_CTE} SELECT *, valid_to IS NULL AS
 
 def customer_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column-level change log between consecutive validity periods of each customer."""
-    raw = read_raw_customer(spark, tables_dir)
-    bound = largest_group(valid_versions(raw), ["customer_id"])
-    return history.field_changes(history.validity_periods(raw), largest=bound)
+    return history.field_changes(history.versions_by_time(read_raw_customer(spark, tables_dir)))
 
 
 CUSTOMER_FIELD_CHANGES_SQL = f"""

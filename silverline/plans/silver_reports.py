@@ -9,8 +9,8 @@ from silverline.functions import cleaning as fc
 from silverline.operators import audit, profiles
 from silverline.operators.cleaning import FILLED_COLUMNS, fill_defaults, standardize, valid_versions
 from silverline.operators.dedup import keep_latest
-from silverline.operators.joins import broadcast_if_small
 from silverline.plans.silver import VERSION_ORDER_SQL, raw_to_silver, with_silver
+from silverline.schemas import TIE_BREAK_COLUMNS
 from silverline.sources.tables import read_country_alias, read_raw_customer
 
 
@@ -54,10 +54,11 @@ RESIDUAL_WHITESPACE_REPORT_SQL = with_silver(" UNION ALL ".join(
 
 def silver_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each filled column of the winners was NULL in the raw row,
-    against how often its cleaned value reads 'Unknown' for any reason."""
+    against how often its cleaned value reads 'Unknown' for any reason. Of
+    versions that clean to the same values, one without NULLs wins."""
     valid = valid_versions(read_raw_customer(spark, tables_dir))
-    flagged = valid.withColumns({f"_raw_null_{c}": F.col(c).isNull() for c in FILLED_COLUMNS})
-    winners = keep_latest(fill_defaults(standardize(flagged)))
+    flags = {f"_raw_null_{c}": F.col(c).isNull() for c in FILLED_COLUMNS}
+    winners = keep_latest(fill_defaults(standardize(valid.withColumns(flags))), tie_breakers=[*TIE_BREAK_COLUMNS, *flags])
     aggs = []
     for c in FILLED_COLUMNS:
         aggs.append(F.count_if(F.col(f"_raw_null_{c}")).alias(f"filled_rows__{c}"))
@@ -81,7 +82,7 @@ WITH valid AS (
   WHERE customer_id IS NOT NULL AND created_at IS NOT NULL AND phone IS NOT NULL),
 winners AS (
   SELECT * FROM valid
-  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {VERSION_ORDER_SQL}) = 1)
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {VERSION_ORDER_SQL}, {", ".join(f"raw_null_{c}" for c in FILLED_COLUMNS)}) = 1)
 """ + " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE raw_null_{c}) AS filled_rows,
            count(*) FILTER (WHERE {c} = 'Unknown') AS unknown_rows FROM winners"""
@@ -104,12 +105,11 @@ def standardize_country_of(silver: DataFrame, alias: DataFrame) -> DataFrame:
     """Canonical country per silver customer through the alias table.
 
     Both sides are Unicode lower-cased and compared exactly; no alias match
-    gives NULL. The alias side is a lookup table, broadcast after a size
-    check.
+    gives NULL.
     """
     lookup = alias.select(F.lower("alias").alias("_alias_key"), F.col("country").alias("country_std"))
     keyed = silver.select("customer_id", "country", F.lower("country").alias("_alias_key"))
-    return keyed.join(broadcast_if_small(lookup), "_alias_key", "left").select("customer_id", "country", "country_std")
+    return keyed.join(lookup, "_alias_key", "left").select("customer_id", "country", "country_std")
 
 
 def standardize_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Hand-written cases for text ends and replaced exports."""
+"""Hand-written cases for reports, dropped columns and replaced exports."""
 
-from silverline.operators.profiles import residual_whitespace_report
+import datetime as dt
+
+from silverline.operators.cleaning import drop_columns
+from silverline.operators.profiles import inspect_schema, residual_whitespace_report
+from silverline.plans.silver_reports import silver_fill_counts
+from silverline.schemas import RAW_CUSTOMER_SCHEMA
 from silverline.sources.files import export_partitioned
 
 
@@ -18,3 +23,19 @@ def test_export_replaces_the_folder_in_dynamic_mode_too(spark, tmp_path):
         assert [r["country"] for r in spark.read.parquet(folder).collect()] == ["Chile"]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_fill_counts_prefer_versions_without_nulls(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    # Customers made up for the test: both versions clean to the same values.
+    rows = [(1, "A", "B", "e", "1", "a", city, "k", t, "p") for city in (None, "Unknown")]
+    for n, order in enumerate((rows, rows[::-1])):
+        spark.createDataFrame(order, RAW_CUSTOMER_SCHEMA).coalesce(1).write.parquet(str(tmp_path / str(n) / "raw_customer.parquet"))
+        got = {r["column_name"]: (r["filled_rows"], r["unknown_rows"]) for r in silver_fill_counts(spark, str(tmp_path / str(n))).collect()}
+        assert got["city"] == (0, 1)
+
+
+def test_schema_report_and_dropped_columns(spark):
+    df = spark.createDataFrame([(1, "x")], "a long, b string")
+    assert [tuple(r) for r in inspect_schema(df).collect()] == [("a", "bigint", True), ("b", "string", True)]
+    assert drop_columns(df, ["b"]).columns == ["a"]
