@@ -9,9 +9,11 @@ one row per (key, created_at), and only those reduced tables are windowed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.functions.cleaning import UNKNOWN
+from silverline.operators import changes
 from silverline.operators.cleaning import clean_versions, combine_columns, to_silver_columns
 from silverline.operators.dedup import keep_latest
 from silverline.operators.scan import ordered_scan
@@ -71,6 +73,43 @@ def validity_periods(raw: DataFrame) -> DataFrame:
     return periods.select(*versions.columns, valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
+def periods_with_changes(raw: DataFrame, delta: DataFrame) -> DataFrame:
+    """Validity periods over raw versions and the change feed together. A
+    delete ends the period before it and starts none; a late change splits
+    the period it falls into."""
+    versions = changes.state_from_raw(raw).unionByName(changes.change_versions(delta))
+    points = keep_latest(versions, keys=(KEY, TIME), tie_breakers=changes.state_tie_breakers()).withColumnRenamed(TIME, "valid_from")
+    periods = ordered_scan(points, [KEY], [F.col("valid_from").asc()], lead_cols=["valid_from"]).where(~F.col(changes.DELETE_FLAG))
+    valid_to = F.col("next_valid_from")
+    return combine_columns(periods).select(
+        KEY, *CONTACT_COLUMNS, "full_name", "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")
+    )
+
+
+RECOVERED_COLUMNS = ["email", "first_name", "last_name", "phone"]
+
+
+def recover_missing(raw: DataFrame) -> DataFrame:
+    """Silver with missing ('Unknown' or empty) names, e-mails and phones taken
+    from the customer's newest version that has them; ``recovered`` names them.
+
+    One aggregate per customer, combined before the shuffle, finds the winner
+    and each column's newest value."""
+    rank = F.struct((-changes.micros(F.col(TIME))).alias("_age"), *TIE_BREAK_COLUMNS)
+    versions = clean_versions(raw).withColumn("_rank", rank)
+
+    def missing(value: Column) -> Column:
+        return value.isin(UNKNOWN, "")
+
+    newest = [F.min_by(c, F.when(~missing(F.col(c)), F.col("_rank"))).alias(f"_newest_{c}") for c in RECOVERED_COLUMNS]
+    found = versions.groupBy(KEY).agg(F.min(F.struct("_rank", TIME)).alias("_winner"), *newest)
+    rows = found.select(KEY, f"_winner.{TIME}", "_winner._rank.*", *[f"_newest_{c}" for c in RECOVERED_COLUMNS])
+    replaced = {c: missing(F.col(c)) & F.col(f"_newest_{c}").isNotNull() for c in RECOVERED_COLUMNS}
+    rows = rows.withColumn("recovered", F.array_compact(F.array(*[F.when(hit, F.lit(c)) for c, hit in replaced.items()])))
+    rows = rows.withColumns({c: F.when(hit, F.col(f"_newest_{c}")).otherwise(F.col(c)) for c, hit in replaced.items()})
+    return combine_columns(rows).select(*SILVER_COLUMNS, "recovered")
+
+
 CHANGE_COLUMNS = ["email", "phone", "address", "city", "country", "full_name"]
 
 

@@ -41,7 +41,7 @@ def merge_delta_into_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TEXT = "first_name, last_name, email, phone, address, city, country"
 
-_MERGED_CTE = f"""
+MERGED_CTE = f"""
 versions AS (
   SELECT customer_id, created_at, false AS is_delete, {_TEXT} FROM ({clean_versions_sql()})
   UNION ALL
@@ -59,7 +59,7 @@ after AS (
   FROM merged WHERE NOT is_delete)
 """
 
-MERGE_DELTA_INTO_SILVER_SQL = f"WITH {_MERGED_CTE} SELECT * FROM after"
+MERGE_DELTA_INTO_SILVER_SQL = f"WITH {MERGED_CTE} SELECT * FROM after"
 
 
 def silver_changes_after_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def silver_changes_after_delta(spark: SparkSession, tables_dir: str) -> DataFram
     return changes.silver_diff(raw_to_silver(raw), changes.merge_delta(raw, delta))
 
 
-SILVER_CHANGES_AFTER_DELTA_SQL = with_silver(f""", {_MERGED_CTE}
+SILVER_CHANGES_AFTER_DELTA_SQL = with_silver(f""", {MERGED_CTE}
 SELECT coalesce(b.customer_id, a.customer_id) AS customer_id,
        CASE WHEN b.customer_id IS NULL THEN 'inserted' WHEN a.customer_id IS NULL THEN 'deleted' ELSE 'updated' END AS change_kind,
        CASE WHEN b.customer_id IS NULL OR a.customer_id IS NULL THEN []::VARCHAR[] ELSE list_filter([
@@ -132,7 +132,7 @@ def change_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CHANGE_OUTCOME_SUMMARY_SQL = f"""
-WITH {_MERGED_CTE},
+WITH {MERGED_CTE},
 u AS (SELECT DISTINCT * FROM customer_delta),
 upserts AS ({clean_versions_sql(table="u", extra_where="op IN ('c', 'u')", extra_columns="change_id,")}),
 judged AS (

@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silverline.operators import history
+from silverline.operators import changes, history
+from silverline.plans.change_reports import unique_changes
+from silverline.plans.changes import MERGED_CTE
 from silverline.plans.silver import CLEAN_VERSIONS_SQL, SILVER_SELECT_SQL, VERSION_ORDER_SQL, clean_versions_sql
-from silverline.sources.tables import read_raw_customer
+from silverline.sources import catalog
+from silverline.sources.tables import read_customer_delta, read_raw_customer
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"
 
@@ -65,6 +68,56 @@ pairs AS (
 )
 
 
+def run_history_from_feed(raw: DataFrame, delta: DataFrame, history_table: str, set_aside_table: str) -> None:
+    """Replace ``history_table`` with the periods over raw rows and changes, and
+    ``set_aside_table`` with the changes that have no known op or no key."""
+    catalog.replace_table(unique_changes(changes.set_aside_changes(delta)), set_aside_table)
+    catalog.replace_table(history.periods_with_changes(raw, delta), history_table)
+
+
+def customer_history_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods kept up by the change feed: late changes split periods and deletes end them."""
+    namespace = catalog.scratch_namespace(spark, "history")
+    table = f"{namespace}.customer_history"
+    run_history_from_feed(read_raw_customer(spark, tables_dir), read_customer_delta(spark, tables_dir), table, f"{namespace}.set_aside_changes")
+    return spark.table(table)
+
+
+CUSTOMER_HISTORY_FROM_FEED_SQL = f"""
+WITH {MERGED_CTE},
+points AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY customer_id, created_at ORDER BY is_delete DESC,
+                             first_name, last_name, email, phone, address, city, country) = 1),
+periods AS (SELECT *, lead(created_at) OVER (PARTITION BY customer_id ORDER BY created_at) AS valid_to FROM points)
+SELECT customer_id, email, phone, address, city, country, first_name || ' ' || last_name AS full_name,
+       created_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM periods WHERE NOT is_delete
+"""
+
+
+def recover_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with missing names, e-mails and phones recovered from older versions, to reach more customers."""
+    return history.recover_missing(read_raw_customer(spark, tables_dir))
+
+
+_NEWEST = ", ".join(
+    f"first({c} ORDER BY {VERSION_ORDER_SQL}) FILTER (WHERE {c} NOT IN ('Unknown', '')) AS newest_{c}" for c in history.RECOVERED_COLUMNS
+)
+_PICKED = {c: f"CASE WHEN {c} IN ('Unknown', '') THEN coalesce(newest_{c}, {c}) ELSE {c} END" for c in history.RECOVERED_COLUMNS}
+
+RECOVER_MISSING_VALUES_SQL = f"""
+WITH valid AS ({CLEAN_VERSIONS_SQL}),
+newest AS (SELECT customer_id, {_NEWEST} FROM valid GROUP BY customer_id),
+winners AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {VERSION_ORDER_SQL}) = 1)
+SELECT customer_id, {_PICKED["email"]} AS email, {_PICKED["phone"]} AS phone, address, city, country, created_at,
+       {_PICKED["first_name"]} || ' ' || {_PICKED["last_name"]} AS full_name,
+       list_filter([{", ".join(f"CASE WHEN {v} <> {c} THEN '{c}' END" for c, v in _PICKED.items())}], lambda x: x IS NOT NULL) AS recovered
+FROM winners JOIN newest USING (customer_id)
+"""
+
+
 def silver_as_of_time(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Silver as it stood at an instant: the silver rule over rows created by then."""
     return history.silver_as_of(read_raw_customer(spark, tables_dir), as_of)
