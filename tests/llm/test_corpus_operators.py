@@ -1,6 +1,5 @@
 """Corpus operators on small made-up rows, odd ones among them, against plain Python."""
 
-import os
 import random
 import re
 import zlib
