@@ -97,7 +97,7 @@ def fragment_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for step in (0, 1):
         kind = np.searchsorted(tops, sizes) + step
-        for cut in range(int(cuts[fragments > 0].max())):
+        for cut in range(int(cuts[fragments > 0].max(initial=0))):
             count = np.where((sizes > 0) & (cuts[kind] > cut), fragments[kind], 0)
             used = np.flatnonzero(count[rows])
             if not len(used):
@@ -275,10 +275,11 @@ def keep_one_of_each(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) ->
     found = group_documents(docs, n, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     one = found.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_hash")).alias("_empty"))
     kept = stored(one.agg(F.min("text_hash").alias("_hash"), F.count(F.lit(1)).alias("_rows")), "join-kept")
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    rows = hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["component_id"]) & (F.col("_text_hash") == F.col("_hash")))
-    several = rows.where("_rows > 1").dropDuplicates(["doc_id", "_text_hash"])
-    return rows.where("_rows = 1").select(docs.columns).unionByName(several.select(docs.columns))
+    # Whole rows travel as one column, so that no column of docs clashes with those of the join.
+    hashed = docs.select(F.struct("*").alias("_row"), docs["doc_id"].cast("long").alias("_id"), F.xxhash64("text").alias("_text_hash"))
+    rows = hashed.join(kept, F.col("_id").eqNullSafe(F.col("component_id")) & (F.col("_text_hash") == F.col("_hash")))
+    several = rows.where("_rows > 1").dropDuplicates(["_id", "_text_hash"])
+    return rows.where("_rows = 1").select("_row.*").unionByName(several.select("_row.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
