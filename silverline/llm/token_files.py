@@ -37,8 +37,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     ``folder`` is a path or URI that executors can write to. Every document ends
     with ``end_id``; a null or empty text is that id alone. Rows with one doc_id
-    stand together, in an order that their texts decide. A file appears under its
-    name only when complete, so a task that runs again does no harm.
+    stand together, in an order that their texts decide. Every attempt of a task
+    writes files of its own, and the table names those of the attempt that counted,
+    so a task that runs again does no harm.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,10 +48,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         encode = encoder(tokenizer)
         kind = "<u2" if max(encode.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
         task = TaskContext.get()
-        name, total, documents = f"{task.partitionId():06d}", 0, 0
+        name, total, documents = f"{task.partitionId():06d}-{task.taskAttemptId()}", 0, 0
         end = np.array([end_id], "<u4").tobytes()
-        temporary = {part: f"{root}/{name}.{part}.{task.taskAttemptId()}" for part in PARTS}
-        out = {part: store.open_output_stream(path) for part, path in temporary.items()}
+        out = {part: store.open_output_stream(f"{root}/{name}.{part}") for part in PARTS}
         out["offsets"].write(np.zeros(1, "<i8").tobytes())
         for batch in w.slices(batches):
             ids = [encode.encode(text.as_py()) + end for text in batch.column("text")]
@@ -61,7 +61,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             total, documents = int(offsets[-1]), documents + len(ids)
         for part in PARTS:
             out[part].close()
-            store.move(temporary[part], f"{root}/{name}.{part}")
         yield pa.RecordBatch.from_pydict({"file": [name], "id_bytes": [int(kind[2])], "documents": [documents], "tokens": [total]})
 
     order = ["doc_id", "_text_hash"]
