@@ -139,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DO
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"weights": [train(rows).astype("<f4").tobytes()]})
 
-    found = docs.join(F.broadcast(sample), docs["doc_id"] == sample["_id"]).select("text", "label")
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "label")
     examples = found.mapInArrow(extract, "features array<int>, counts array<int>, label double").limit(2 * max_documents)
     model = examples.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(learn, "weights binary").collect()
     return np.frombuffer(model[0]["weights"], "<f4").astype(float) if model else np.zeros((1 << BITS) + 1)

@@ -133,16 +133,19 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """
     sizes = measured(docs)
     plan = plan_mixture(sizes, cyclic_weights(sizes)).withColumnRenamed("source", "_source")
-    ranked = docs.withColumns({"size": count_words(F.col("text")), "rank": seeded_rank(F.col("doc_id"), F.col("text"))})
-    taken = ranked.join(plan, ranked["source"].eqNullSafe(plan["_source"])).withColumn("_taken", taken_words()).where("_taken > 0")
+    # Whole rows travel as one column, so that no column of docs clashes with those of the plan.
+    ranked = docs.select(F.struct("*").alias("_row"), count_words(F.col("text")).alias("size"), seeded_rank(F.col("doc_id"), F.col("text")).alias("rank"))
+    taken = ranked.join(plan, F.col("_row.source").eqNullSafe(F.col("_source"))).withColumn("_taken", taken_words()).where("_taken > 0")
     whole = F.floor(F.col("_taken") / F.col("size")).cast("int")
     part = (F.col("_taken") % F.col("size")).cast("int")
     copies = F.concat(F.array_repeat(F.col("size"), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    cut = F.array_join(F.slice(F.split("text", WORD_END), F.lit(1), F.col("_words")), "")
-    mixed = taken.withColumn("_words", F.explode(copies)).withColumn("text", F.when(F.col("_words") < F.col("size"), cut).otherwise(F.col("text")))
+    whole_text = F.col("_row.text")
+    cut = F.array_join(F.slice(F.split(whole_text, WORD_END), F.lit(1), F.col("_words")), "")
+    mixed = taken.withColumn("_words", F.explode(copies)).withColumn("_text", F.when(F.col("_words") < F.col("size"), cut).otherwise(whole_text))
+    changed = F.col("_row").withField("text", F.col("_text"))
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+        changed = changed.withField("n_chars", F.length("_text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(changed.alias("_row")).select("_row.*")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def assign_shards(df: DataFrame, order: list, shards: int = SHARDS, seed: int =
 
     Shard sizes differ by one row at most. The result is the same in every run if
     ``order`` tells rows apart; rows equal in it may change places with each
-    other. An empty table stays empty.
+    other. Columns of ``df`` with the new names are replaced. An empty table stays empty.
     """
     rows = numbered(df, order, "shard-rows")
     permutation = Permutation(rows.count(), seed)

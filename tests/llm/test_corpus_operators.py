@@ -227,3 +227,44 @@ def test_language_model_prefers_seen_text(spark, nothing):
     assert found[90]["score"] > found[91]["score"] and found[90]["base_score"] == pytest.approx(found[91]["base_score"])
     assert (found[92]["n_tokens"], found[93]["n_known"], found[0]["train_tokens"]) == (1, 1, 210)
     assert language_model.score_documents(nothing.selectExpr("doc_id", "text", "true as learn")).count() == 0
+
+
+@pytest.fixture(scope="module", params=["short", "mixed"])
+def clashing(spark, request):
+    """Made-up rows in one partition, with columns named like those that the operators
+    use: only null, blank and tiny texts, or a long text and its copy besides."""
+    texts = [None, "", " ", "one", "one", "two words"]
+    if request.param == "mixed":
+        texts += [" ".join(f"w{k}" for k in range(300)), " ".join(f"w{k}" for k in range(299))]
+    extra = "size rank target epochs edge label score node component_id kept n_words position shard length start block _id _hash _rows _source"
+    names = extra.split()
+    schema = "doc_id long, text string, source string, n_chars long, " + ", ".join(f"{name} string" for name in names)
+    return spark.createDataFrame([(k, text, "s", len(text or ""), *names) for k, text in enumerate(texts)], schema).coalesce(1)
+
+
+def test_operators_take_tiny_texts_and_clashing_columns(spark, clashing, tmp_path):
+    rows, path = clashing.count(), tokenizer_file("byte_bpe_50k.json")
+    weights = classifier.fit(clashing, spark.createDataFrame([(3, 1.0), (5, 0.0)], "doc_id long, label double"))
+    files = token_files.write_token_files(clashing, str(tmp_path), path)
+    whole = [
+        packing.pack_documents(clashing, path),
+        quality_rules.judge_documents(clashing),
+        classifier.score_documents(clashing, weights),
+        ngram_join.group_documents(clashing),
+        licenses.scan_licenses(clashing),
+        token_files.summarize_token_files(files, str(tmp_path)),
+        sharding.assign_shards(clashing, ["doc_id"]),
+        mixing.measured(clashing),
+        language_model.score_documents(clashing.selectExpr("*", "true as learn")),
+    ]
+    assert [found.count() for found in whole] == [rows] * len(whole)
+    kept = [
+        quality_rules.keep_clean_documents(clashing),
+        classifier.keep_good_documents(clashing, weights),
+        ngram_join.keep_one_of_each(clashing),
+        mixing.mix_documents(clashing),
+    ]
+    for found in kept:
+        assert found.columns == clashing.columns
+        assert all(row["size"] == "size" and row["_rows"] == "_rows" for row in found.collect())
+    assert sorted(row["doc_id"] for row in kept[2].collect()) == [0, 1, 2, 3, 5, 6][: 5 + (rows > 6)]
