@@ -41,15 +41,18 @@ def merge_delta_into_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TEXT = "first_name, last_name, email, phone, address, city, country"
 
-MERGED_CTE = f"""
+
+def merged_cte(table: str = "raw_customer", usable_key: str = "TRUE") -> str:
+    """DuckDB views of the versions of ``table`` and the change feed, the winner of each key, and silver after the merge."""
+    return f"""
 versions AS (
-  SELECT customer_id, created_at, false AS is_delete, {_TEXT} FROM ({clean_versions_sql()})
+  SELECT customer_id, created_at, false AS is_delete, {_TEXT} FROM ({clean_versions_sql(table=table, extra_where=usable_key)})
   UNION ALL
   SELECT customer_id, created_at, false AS is_delete, {_TEXT}
-  FROM ({clean_versions_sql(table="customer_delta", extra_where="op IN ('c', 'u')")})
+  FROM ({clean_versions_sql(table="customer_delta", extra_where=f"op IN ('c', 'u') AND {usable_key}")})
   UNION ALL
   SELECT CAST(customer_id AS INTEGER), created_at, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL
-  FROM customer_delta WHERE op = 'd' AND customer_id IS NOT NULL AND created_at IS NOT NULL),
+  FROM customer_delta WHERE op = 'd' AND customer_id IS NOT NULL AND created_at IS NOT NULL AND {usable_key}),
 merged AS (
   SELECT * FROM versions
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, is_delete DESC,
@@ -59,6 +62,9 @@ after AS (
   FROM merged WHERE NOT is_delete)
 """
 
+
+MERGED_CTE = merged_cte()
+
 MERGE_DELTA_INTO_SILVER_SQL = f"WITH {MERGED_CTE} SELECT * FROM after"
 
 

@@ -95,7 +95,7 @@ _DEDUP_LINES = """SELECT file_name, line_no, line, landed_at FROM landing_lines
       QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line) = 1"""
 
 
-def _parsed_cte(lines: str = _DEDUP_LINES) -> str:
+def parsed_cte(lines: str = _DEDUP_LINES) -> str:
     return f"""
 d AS ({lines}),
 s AS (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS x FROM d),
@@ -126,7 +126,7 @@ good AS (
 """
 
 
-_PARSED_CTE = _parsed_cte()
+_PARSED_CTE = parsed_cte()
 
 INGEST_LANDING_FILES_SQL = f"WITH {_PARSED_CTE} SELECT * FROM good"
 
@@ -179,7 +179,7 @@ def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LANDING_FILE_SUMMARY_SQL = f"""
-WITH {_parsed_cte("SELECT file_name, line_no, line, landed_at FROM landing_lines")},
+WITH {parsed_cte("SELECT file_name, line_no, line, landed_at FROM landing_lines")},
 totals AS (
   SELECT file_name, landed_at, count(*) AS lines,
          count(*) FILTER (WHERE trim(txt, ' ') = '' OR (line_no = 1 AND txt = '{landing.HEADER_LINE}')) AS skipped_lines

@@ -22,7 +22,7 @@ def golden_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Brute force: transitive closure of the shared-contact relation.
-_CLUSTERS_CTE = """
+CLUSTERS_CTE = """
 , contacts AS (
   SELECT customer_id, 'e:' || email AS contact FROM silver WHERE email NOT IN ('Unknown', '')
   UNION ALL
@@ -41,11 +41,11 @@ clusters AS (
   FROM reach GROUP BY src)
 """
 
-LINK_CUSTOMERS_BY_CONTACT_SQL = with_silver(_CLUSTERS_CTE + """
+LINK_CUSTOMERS_BY_CONTACT_SQL = with_silver(CLUSTERS_CTE + """
 SELECT customer_id, CAST(cluster_id AS INTEGER) AS cluster_id, CAST(cluster_size AS BIGINT) AS cluster_size FROM clusters
 """)
 
-GOLDEN_CUSTOMER_RECORDS_SQL = with_silver(_CLUSTERS_CTE + """
+GOLDEN_CUSTOMER_RECORDS_SQL = with_silver(CLUSTERS_CTE + """
 , members AS (
   SELECT s.*, coalesce(c.cluster_id, s.customer_id) AS cid, coalesce(c.cluster_size, 1) AS members
   FROM silver s LEFT JOIN clusters c ON s.customer_id = c.customer_id)

@@ -58,7 +58,8 @@ def parse_lines(lines: DataFrame, dedup: bool = True, keep: list[str] | None = N
     """Every non-skipped line with its parsed fields and its first failure.
 
     Columns: file_name, line_no, line (as stored), reason (NULL when good),
-    customer_id, the seven text fields, created_at, then any ``keep``
+    customer_id (also where only the time is bad), the seven text fields,
+    created_at, then any ``keep``
     columns of the input. With ``dedup`` a (file_name, line_no) counts once.
     """
     keep = list(keep or [])
@@ -103,7 +104,7 @@ def parse_lines(lines: DataFrame, dedup: bool = True, keep: list[str] | None = N
         "line_no",
         "line",
         "reason",
-        F.when(good, F.col("_key")).alias("customer_id"),
+        F.when(good | (F.col("reason") == F.lit(BAD_CREATED_AT)), F.col("_key")).alias("customer_id"),
         *[F.col(f"_v_{c}").alias(c) for c in EXPORT_HEADER[1:-1]],
         F.when(good, F.col("_ts")).alias("created_at"),
         *keep,
