@@ -38,6 +38,9 @@ RANGE_NGRAMS = 3_000_000
 PRIOR = 300.0
 #: Taken off each word's count to leave room for unseen words.
 DISCOUNT = 0.5
+#: Count of an unseen word, less than a word seen once keeps. The room is then
+#: enough for twice as many unseen words as are known.
+UNSEEN = 0.25
 #: Texts are read side by side in stretches of this many words; a stretch starts
 #: in the state that the words before it lead to.
 STRETCH = 512
@@ -176,11 +179,11 @@ def _counts(blocks: DataFrame, ranges: int, order: int) -> DataFrame:
 class Automaton:
     """The model's part that a block needs, as arrays over the block's n-grams."""
 
-    def __init__(self, grams: Ngrams, seen: np.ndarray, tokens: int, known: int):
+    def __init__(self, grams: Ngrams, seen: np.ndarray, tokens: int):
         self.index, self.order = grams.index, len(grams.index)
         self.seen = seen > 0
-        #: Probability of each n-gram's last word after its others; for unknown words that of all such words together.
-        chance = np.where(self.seen, seen - DISCOUNT, DISCOUNT * known + 1) / (tokens + 1)
+        #: Probability of each n-gram's last word after its others.
+        chance = np.where(self.seen, seen - DISCOUNT, UNSEEN) / (tokens + 1)
         #: Backoff weight of each n-gram as a state.
         self.failure = np.log10(PRIOR / (seen + PRIOR))
         for n in range(1, self.order):
@@ -255,7 +258,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 "n_known": w.sum_rows(is_known, grams.bounds),
                 "train_tokens": tokens,
                 "base_score": np.add.reduceat(single, grams.bounds[:-1]),
-                "score": Automaton(grams, seen, tokens, known).read(grams.bounds),
+                "score": Automaton(grams, seen, tokens).read(grams.bounds),
             }
         )
 

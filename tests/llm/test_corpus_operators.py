@@ -229,6 +229,14 @@ def test_language_model_prefers_seen_text(spark, nothing):
     assert language_model.score_documents(nothing.selectExpr("doc_id", "text", "true as learn")).count() == 0
 
 
+def test_unknown_words_are_no_likelier_than_rare_ones(spark):
+    prose = "the cat sat on the mat"
+    texts = [*[(k, prose, True) for k in range(30)], (40, " ".join(f"rare{k}" for k in range(50)), True)]
+    texts += [(90, prose, False), (91, "za zb zc zd ze zf", False), (92, "the rare7", False), (93, "the zg", False)]
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string, learn boolean")).collect()}
+    assert found[90] > found[91] and found[92] >= found[93]
+
+
 @pytest.fixture(scope="module", params=["short", "mixed"])
 def clashing(spark, request):
     """Made-up rows in one partition, with columns named like those that the operators
