@@ -38,7 +38,6 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.marks = {mark: self._whole(mark) for mark in ("", ",", ".", "\n")} | {" ": b""}
         self.letters, self.space = {}, None

@@ -48,11 +48,12 @@ def nothing(spark):
 
 def test_encoder_gives_the_ids_of_whole_texts(rows):
     odd = ["  a  b\n\n c ", "it's 42's", "étude,", "a b  c", "...,x", "İx ΑΣ <|endoftext|>"]
+    odd += ["a<|endoftext|>b", "one.  <|endoftext|> \n Two <|startoftext|><|endoftext|>", "<|endoftext|>", "<|endof text|> <|ENDOFTEXT|>"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder, whole = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-        whole.encode_special_tokens = True
         for text in [*odd, *(r[1] or "" for r in rows)]:
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode("<|endoftext|>"), "<u4").tolist() == [whole.token_to_id("<|endoftext|>")]
 
 
 def test_packing_places_every_token_once(docs, rows, nothing):
