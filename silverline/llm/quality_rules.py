@@ -29,8 +29,8 @@ MAX_NOISE = 0.3
 #: A line of at most this many words fails if it holds a boilerplate phrase.
 NOTICE_WORDS = 20
 BOILERPLATE = (
-    "accept all cookies|we use cookies|cookie policy|privacy policy|terms of use|terms of service|click here|read more|"
-    "sign up|log in|subscribe|enable javascript|lorem ipsum|skip to content|share this|back to top"
+    r"(?:^|[^\pL\pN])(?:accept all cookies|we use cookies|cookie policy|privacy policy|terms of use|terms of service|click here|read more|"
+    r"sign up|log in|subscribe|enable javascript|lorem ipsum|skip to content|share this|back to top)(?:$|[^\pL\pN])"
 )
 
 SYMBOLS = np.zeros(256, bool)

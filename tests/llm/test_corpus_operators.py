@@ -103,6 +103,14 @@ def test_quality_rules_remove_lines_and_reject_what_loses_too_much(spark):
     assert one.column("kept").to_pylist() == [True, False]
 
 
+def test_quality_rules_find_phrases_as_whole_words_only():
+    good = " ".join(f"word{k}" for k in range(60)) + "."
+    clean = ["The catalog in 1998 was short.", "They spread more seeds than before.", "All subscribers were told."]
+    notices = ["Please log in.", "(Read more.)", "SUBSCRIBE!"]
+    judged = quality_rules._judge(pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["\n".join([good, *clean, *notices])]}))
+    assert judged.column("cleaned").to_pylist() == ["\n".join([good, *clean])]
+
+
 def test_classifier_separates_held_out_texts(spark, nothing):
     rng = random.Random(5)
     texts = [(k, " ".join(rng.choices(["alpha", "beta", "gamma"], k=60)) if k % 2 else " ".join(f"x{rng.randint(0, 99)}##" for _ in range(60))) for k in range(200)]
