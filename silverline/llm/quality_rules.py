@@ -32,6 +32,14 @@ BOILERPLATE = (
     r"(?:^|[^\pL\pN])(?:accept all cookies|we use cookies|cookie policy|privacy policy|terms of use|terms of service|click here|read more|"
     r"sign up|log in|subscribe|enable javascript|lorem ipsum|skip to content|share this|back to top)(?:$|[^\pL\pN])"
 )
+#: A line has to end like a sentence; scripts without such marks pass.
+ENDED = r"(?:[.!?:…。！？।؟۔።][\"'”’“‘»«)\]}]*|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])[\s\pZ]*$"
+SENTENCE = r"[.!?…।؟۔።][\"'”’“‘»«)\]}]*(?:[\s\pZ]|$)|[。！？]"
+#: Text with a sentence end for every so many words is prose, though its last sentence may be cut off.
+SENTENCE_WORDS = 40
+#: Menu entries have at most this many words on average, and a menu at least so many entries.
+ENTRY_WORDS, MENU_ENTRIES = 5, 4
+SEPARATOR = r"[\s\pZ][|/\\·•›»>~–—-]+[\s\pZ]"
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -52,6 +60,36 @@ def _noisy_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes:
     return noisy
 
 
+def _unended(lines: pa.Array, in_line: np.ndarray, of_doc: np.ndarray) -> np.ndarray:
+    """Lines without an end mark, except long prose that is cut off and sentences wrapped over several lines."""
+    filled = in_line > 0
+    open_end = filled & ~pc.match_substring_regex(lines, ENDED).to_numpy(zero_copy_only=False)
+    sentences = pc.count_substring_regex(lines, SENTENCE).to_numpy()
+    prose = (in_line > NOTICE_WORDS) & (sentences * SENTENCE_WORDS >= in_line)
+
+    begins = np.append(True, filled[1:] != filled[:-1])
+    begins[of_doc[:-1]] = True
+    paragraphs = np.append(np.flatnonzero(begins), len(lines))
+    goes_on = np.append(pc.match_substring_regex(lines, r"^[\s\pZ]*\p{Ll}").to_numpy(zero_copy_only=False)[1:], False)
+    goes_on[paragraphs[1:] - 1] = False
+    wrapped = 2 * w.sum_rows(open_end & goes_on, paragraphs) > w.sum_rows(open_end, paragraphs)
+    wrapped &= w.sum_rows(sentences, paragraphs) * SENTENCE_WORDS >= w.sum_rows(in_line, paragraphs)
+    return open_end & ~prose & ~(wrapped[w.rows_of(paragraphs)] & (in_line > ENTRY_WORDS))
+
+
+def _menus(lines: pa.Array, in_line: np.ndarray, of_doc: np.ndarray, unended: np.ndarray) -> np.ndarray:
+    """Lines of short entries between separators, and runs of short lines that mostly lack an end mark."""
+    entries = pc.count_substring_regex(lines, SEPARATOR).to_numpy() + 1
+    menu = (entries >= MENU_ENTRIES) & (in_line <= ENTRY_WORDS * entries)
+    filled = np.flatnonzero(in_line > 0)
+    if len(filled):
+        short, doc = in_line[filled] <= ENTRY_WORDS, w.rows_of(of_doc)[filled]
+        run = np.cumsum(np.append(False, (short[1:] != short[:-1]) | (doc[1:] != doc[:-1])))
+        size, without = np.bincount(run), np.bincount(run, unended[filled])
+        menu[filled[short & ((size >= MENU_ENTRIES) & (2 * without > size))[run]]] = True
+    return menu
+
+
 def _judge(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = pc.fill_null(batch.column("text"), "")
     split = pc.split_pattern(texts, "\n")
@@ -80,7 +118,8 @@ def _judge(batch: pa.RecordBatch) -> pa.RecordBatch:
     n_repeat_words = w.sum_rows(covered, by_doc)
 
     noise = w.sum_rows(_noisy_words(data, starts, ends, hashes), by_line)
-    fails = copied | (noise > MAX_NOISE * in_line)
+    unended = _unended(lines, in_line, of_doc)
+    fails = copied | (noise > MAX_NOISE * in_line) | unended | _menus(lines, in_line, of_doc, unended)
     short = np.flatnonzero((in_line > 0) & (in_line <= NOTICE_WORDS) & ~fails)
     notice = pc.match_substring_regex(lines.take(pa.array(short)), BOILERPLATE, ignore_case=True)
     fails[short[notice.to_numpy(zero_copy_only=False)]] = True

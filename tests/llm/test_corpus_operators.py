@@ -111,6 +111,20 @@ def test_quality_rules_find_phrases_as_whole_words_only():
     assert judged.column("cleaned").to_pylist() == ["\n".join([good, *clean])]
 
 
+def test_quality_rules_remove_menus_and_lines_without_an_end():
+    good = " ".join(f"word{k}" for k in range(60)) + "."
+    entries = [f"Page{k} about" for k in range(60)]
+    menus = ["\n".join(entries), "\n\n".join(entries), " / ".join(entries), " · ".join(entries) + ".", "\n".join([*entries[:9], "Any questions?"])]
+    wrapped = "The first line of a longer sentence goes\non in the next one, which ends in a\nthird line."
+    cut = " ".join(["A sentence of six words ends."] * 2 + [f"Then{k} comes another." for k in range(9)]) + " And this one"
+    clean = [wrapped, cut, "“Yes.”\n“No!”\n“Why?”\n“So.”", "他来了。"]
+    texts = [*menus, *(f"{good}\n{x}" for x in [*menus, "A heading of some words"]), *(f"{good}\n\n{x}" for x in clean)]
+    judged = quality_rules._judge(pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts}))
+    cleaned = [x.strip() for x in judged.column("cleaned").to_pylist()]
+    assert judged.column("kept").to_pylist()[:5] == [False] * 5
+    assert cleaned == [""] * 5 + [good] * 6 + texts[11:]
+
+
 def test_classifier_separates_held_out_texts(spark, nothing):
     rng = random.Random(5)
     texts = [(k, " ".join(rng.choices(["alpha", "beta", "gamma"], k=60)) if k % 2 else " ".join(f"x{rng.randint(0, 99)}##" for _ in range(60))) for k in range(200)]
