@@ -29,7 +29,7 @@ from silverline.llm.classifier import held_out
 from silverline.llm.storage import stored
 from silverline.sources.tables import read_table
 
-ORDER = 2
+ORDER = 3
 #: A block ends with the slice of text that brings it to this many words.
 BLOCK_WORDS = 1_000_000
 #: N-grams that one task adds up, about.

@@ -260,6 +260,12 @@ def test_unknown_words_are_no_likelier_than_rare_ones(spark):
     assert found[90] > found[91] and found[92] >= found[93]
 
 
+def test_language_model_learns_from_two_words_before(spark):
+    texts = [(1, "old red car", True), (2, "new red bus", True), (3, "old red car", False), (4, "old red bus", False)]
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string, learn boolean")).collect()}
+    assert found[3] > found[4] + 1e-6
+
+
 @pytest.fixture(scope="module", params=["short", "mixed"])
 def clashing(spark, request):
     """Made-up rows in one partition, with columns named like those that the operators
