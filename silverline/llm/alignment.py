@@ -12,11 +12,13 @@ are cut into ranges anywhere, and a tree of tasks composes them.
 
 from __future__ import annotations
 
+import gc
 import hashlib
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +43,7 @@ CUT = re.compile(r"(?<=\S) ")
 MAX_UNITS = 300_000
 #: Stands in place of the groups of a unit whose tokens don't give back its text.
 CHANGED = "!"
+MARKS = "\n;|,"
 
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
@@ -83,38 +86,65 @@ class Aligner:
     """Lays the tokens of a byte-level tokenizer (A) and a sentencepiece model (B) over each other."""
 
     def __init__(self, path_a: str, path_b: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has a core of its own
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         byte = visible_bytes()
         self.bytes_a = {i: bytes(byte[c] for c in token) if byte.keys() >= set(token) else token.encode() for token, i in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes.fromhex(p[3:5]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a = np.array([len(self.bytes_a[i]) for i in range(len(self.bytes_a))])
+        self.sizes_b = np.array(list(map(len, self.bytes_b)))
+        self.marked = [f"{mark}{i}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in MARKS]
         self.space = [self.b.piece_to_id("▁")]
         self.known: dict[str, Closed] = {}
 
-    def _align(self, text: str, a: list[int], b: list[int]) -> Closed:
-        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(bytes_a) == b"".join(bytes_b) == b" " + text.encode():
-            return Closed(CHANGED, 0, 0, b"")
-        ends_b = {end: k + 1 for k, end in enumerate(accumulate(map(len, bytes_b)))}
-        groups, links, from_a, from_b = [], [], 0, 0
-        for to_a, end in enumerate(accumulate(map(len, bytes_a)), 1):
-            to_b = ends_b.get(end)
-            if to_b:
-                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-                links.append(a[to_a - 1] * len(self.bytes_b) + b[to_b - 1])
-                from_a, from_b = to_a, to_b
-        return Closed(";".join(groups), len(a), len(b), np.array(links, "<u4").tobytes())
+    def _unchanged(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
+        return b"".join(self.bytes_a[i] for i in a) == b"".join(self.bytes_b[i] for i in b) == text.encode()
+
+    def _align(self, units: list[str], a: np.ndarray, b: np.ndarray, counts_a: np.ndarray, counts_b: np.ndarray) -> None:
+        """Align units given by their tokens, one unit's after the other's."""
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        closes_a, closes_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        in_groups_a, in_groups_b = np.cumsum(np.bincount(group_a)), np.bincount(group_b)
+
+        # Each token is written with the mark before it: a line for each unit, groups parted by ";".
+        marks_a, marks_b = np.full(len(a), MARKS.index(",")), np.full(len(b), MARKS.index(","))
+        marks_a[np.append(0, np.flatnonzero(closes_a)[:-1] + 1)] = MARKS.index(";")
+        marks_a[np.cumsum(counts_a) - counts_a] = MARKS.index("\n")
+        marks_b[np.append(0, np.flatnonzero(closes_b)[:-1] + 1)] = MARKS.index("|")
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + (np.cumsum(in_groups_b) - in_groups_b)[group_a]] = a * len(MARKS) + marks_a
+        written[np.arange(len(b)) + in_groups_a[group_b]] = b * len(MARKS) + marks_b
+        groups = "".join(map(self.marked.__getitem__, written.tolist())).split("\n")[1:]
+
+        links = (a[closes_a] * len(self.bytes_b) + b[closes_b]).astype("<u4").tobytes()
+        to = (4 * (group_a[np.cumsum(counts_a) - 1] + 1)).tolist()
+        found = zip(groups, counts_a.tolist(), counts_b.tolist(), [links[i:j] for i, j in zip([0, *to], to, strict=False)], strict=True)
+        self.known.update(zip(units, map(Closed._make, found), strict=True))
 
     def learn(self, units: set[str]) -> None:
         """Align the units not met before."""
         if len(self.known) > MAX_UNITS:
             self.known = {}
         new = [unit for unit in units if unit not in self.known]
-        ids_a = self.a.encode_batch([" " + unit for unit in new], add_special_tokens=False)
-        ids_b = self.b.encode(new, num_threads=1)
-        for unit, a, b in zip(new, ids_a, ids_b, strict=True):
-            self.known[unit] = self._align(unit, a.ids, b if unit else self.space)
+        gc.disable()  # a million short lists would be searched for cycles again and again
+        try:
+            self._learn(new)
+        finally:
+            gc.enable()
+
+    def _learn(self, new: list[str]) -> None:
+        spaced = [" " + unit for unit in new]
+        ids_a = [found.ids for found in self.a.encode_batch(spaced, add_special_tokens=False)]
+        ids_b = [ids or self.space for ids in self.b.encode(new, num_threads=1)]
+        if not self._unchanged("".join(spaced), chain(*ids_a), chain(*ids_b)):
+            same = [self._unchanged(*one) for one in zip(spaced, ids_a, ids_b, strict=True)]
+            self.known.update((unit, Closed(CHANGED, 0, 0, b"")) for unit, is_same in zip(new, same, strict=True) if not is_same)
+            new, ids_a, ids_b = (list(compress(x, same)) for x in (new, ids_a, ids_b))
+        if new:
+            self._align(new, *(np.fromiter(chain(*ids), np.int64) for ids in (ids_a, ids_b)), *(np.array(list(map(len, ids))) for ids in (ids_a, ids_b)))
 
     def close(self, units: list[str]) -> Closed:
         """Units with a cut on either side."""
