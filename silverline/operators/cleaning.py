@@ -93,8 +93,8 @@ def clean_all_versions(raw: DataFrame, narrow_key: bool = False) -> DataFrame:
 
 
 def to_silver_columns(cleaned: DataFrame) -> DataFrame:
-    """Append ``full_name`` and put the columns in silver order."""
-    return combine_columns(cleaned).select(*SILVER_COLUMNS)
+    """Put ``full_name`` in place of the two names, and the columns in silver order."""
+    return drop_columns(combine_columns(cleaned), ["first_name", "last_name"]).select(*SILVER_COLUMNS)
 
 
 __all__ = [

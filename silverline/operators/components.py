@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.session import ensure_checkpoint_dir
@@ -12,15 +12,19 @@ from silverline.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def smallest_per_key(pairs: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """(key, out): the smallest value of each key, ready to be joined with a table
-    in which few keys hold many rows.
+def aggregate_per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows`` aggregated by ``key``, ready to be joined with a table in which few keys hold many rows.
 
     The extra grouping column depends on the key alone, so it changes no group.
     But it makes Spark shuffle this side anew for a join on the key, and only a
     join of two shuffled sides can have its skewed partitions split.
     """
-    return pairs.groupBy(key, F.hash(key).alias("_again")).agg(F.min(value).alias(out)).drop("_again")
+    return rows.groupBy(key, F.hash(key).alias("_again")).agg(*aggregates).drop("_again")
+
+
+def smallest_per_key(pairs: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """(key, out): the smallest value of each key (see ``aggregate_per_key``)."""
+    return aggregate_per_key(pairs, key, F.min(value).alias(out))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

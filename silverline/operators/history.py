@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.functions import cleaning as fc
 from silverline.functions.cleaning import UNKNOWN
 from silverline.operators import changes
 from silverline.operators.cleaning import clean_versions, combine_columns, to_silver_columns
@@ -73,12 +74,18 @@ def validity_periods(raw: DataFrame) -> DataFrame:
     return periods.select(*versions.columns, valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
+def version_points(raw: DataFrame, delta: DataFrame) -> DataFrame:
+    """The one version or delete that counts at each customer and time, over raw
+    versions and the change feed together."""
+    versions = changes.state_from_raw(raw).unionByName(changes.change_versions(delta))
+    return keep_latest(versions, keys=(KEY, TIME), tie_breakers=changes.state_tie_breakers()).withColumnRenamed(TIME, "valid_from")
+
+
 def periods_with_changes(raw: DataFrame, delta: DataFrame) -> DataFrame:
     """Validity periods over raw versions and the change feed together. A
     delete ends the period before it and starts none; a late change splits
     the period it falls into."""
-    versions = changes.state_from_raw(raw).unionByName(changes.change_versions(delta))
-    points = keep_latest(versions, keys=(KEY, TIME), tie_breakers=changes.state_tie_breakers()).withColumnRenamed(TIME, "valid_from")
+    points = version_points(raw, delta)
     periods = ordered_scan(points, [KEY], [F.col("valid_from").asc()], lead_cols=["valid_from"]).where(~F.col(changes.DELETE_FLAG))
     valid_to = F.col("next_valid_from")
     return combine_columns(periods).select(
@@ -86,6 +93,31 @@ def periods_with_changes(raw: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def values_before_changes(raw: DataFrame, delta: DataFrame) -> DataFrame:
+    """Each usable change (known customer and op, once per change_id) with the
+    customer's values just before it, NULL where there was no such customer.
+
+    Versions and the instants of changes are put in one order per customer, and
+    every row gets the number of versions before it. An instant then meets its
+    version by customer and number, an equality that spreads a customer with very
+    many changes over all tasks, where a join on time ranges would not.
+    """
+    usable = delta.where(F.col(KEY).isNotNull() & F.col("op").isNotNull())
+    asked = usable.groupBy("change_id").agg(*[F.first(c).alias(c) for c in (KEY, "op", TIME)]).withColumn("_key", fc.cast_key(KEY))
+    points = version_points(raw, delta)
+    times = points.select(F.col(KEY).alias("_key"), F.col("valid_from").alias(TIME), F.lit(1).alias("_version")).unionByName(
+        asked.select("_key", TIME, F.lit(0).alias("_version"))
+    )
+    times = times.groupBy("_key", TIME).agg(F.max("_version").alias("_version"))
+    numbered = ordered_scan(times, ["_key"], [F.col(TIME).asc()], sum_cols=["_version"]).withColumnRenamed("sum_before__version", "_before")
+    numbered = numbered.checkpoint()
+    nth = numbered.where("_version = 1").select("_key", F.col(TIME).alias("valid_from"), (F.col("_before") + 1).alias("_before"))
+    values = combine_columns(points).where(~F.col(changes.DELETE_FLAG)).withColumnRenamed(KEY, "_key")
+    values = nth.join(values, ["_key", "valid_from"]).select("_key", "_before", F.col("valid_from").alias("before_since"), *CONTACT_COLUMNS, "full_name")
+    found = asked.join(numbered.select("_key", TIME, "_before"), ["_key", TIME], "left").join(values, ["_key", "_before"], "left")
+    return found.select("change_id", KEY, "op", F.col(TIME).alias("changed_at"), "before_since", *CONTACT_COLUMNS, "full_name")
+
+
 RECOVERED_COLUMNS = ["email", "first_name", "last_name", "phone"]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions import cleaning as fc
-from silverline.operators.components import component_labels, smallest_per_key
+from silverline.operators.components import aggregate_per_key, component_labels, smallest_per_key
 from silverline.operators.dedup import keep_latest
 
 KEY = "customer_id"
@@ -40,9 +40,14 @@ def connected_labels(incidence: DataFrame) -> DataFrame:
 
 
 def link_by_contact(silver: DataFrame) -> DataFrame:
-    """One row per customer in a cluster of two or more."""
+    """One row per customer in a cluster of two or more. A very large cluster is joined with its size by many tasks."""
     labels = connected_labels(contact_incidence(silver))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return with_cluster_sizes(labels)
+
+
+def with_cluster_sizes(labels: DataFrame) -> DataFrame:
+    """``labels`` (customer_id, label) as rows of customer, cluster and its number of customers."""
+    sizes = aggregate_per_key(labels, "label", F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         KEY, F.col("label").cast("int").alias("cluster_id"), F.col("cluster_size").cast("long")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from silverline.functions import cleaning as fc
 from silverline.operators.cleaning import clean_all_versions, drop_missing, REQUIRED_COLUMNS
+from silverline.operators.components import aggregate_per_key
 from silverline.schemas import RAW_CUSTOMER_SCHEMA, TEXT_COLUMNS
 
 
@@ -185,11 +186,13 @@ def older_version_winners(raw: DataFrame) -> DataFrame:
     per_time = timed.groupBy("customer_id", "created_at").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("phone").isNotNull()).alias("any_valid")
     )
-    per_key = per_time.groupBy("customer_id").agg(
+    newest = aggregate_per_key(
+        per_time,
+        "customer_id",
         F.max(F.when(F.col("any_valid"), F.col("created_at"))).alias("silver_created_at"),
         F.max("created_at").alias("newest_raw_created_at"),
     )
-    older = per_key.where(F.col("newest_raw_created_at") > F.col("silver_created_at"))
+    older = newest.where(F.col("newest_raw_created_at") > F.col("silver_created_at"))
     newer_rows = (
         per_time.join(older.select("customer_id", "silver_created_at"), "customer_id")
         .where(F.col("created_at") > F.col("silver_created_at"))

@@ -96,6 +96,22 @@ FROM periods WHERE NOT is_delete
 """
 
 
+def change_before_image(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each change of the feed, the customer's values just before it, for audits and for undoing changes."""
+    return history.values_before_changes(read_raw_customer(spark, tables_dir), read_customer_delta(spark, tables_dir))
+
+
+CHANGE_BEFORE_IMAGE_SQL = f"""
+WITH history AS ({CUSTOMER_HISTORY_FROM_FEED_SQL}),
+asked AS (SELECT DISTINCT change_id, customer_id, op, created_at AS changed_at
+          FROM customer_delta WHERE customer_id IS NOT NULL AND op IS NOT NULL)
+SELECT a.change_id, a.customer_id, a.op, a.changed_at, h.valid_from AS before_since,
+       h.email, h.phone, h.address, h.city, h.country, h.full_name
+FROM asked a LEFT JOIN history h
+  ON h.customer_id = a.customer_id AND h.valid_from < a.changed_at AND (h.valid_to IS NULL OR h.valid_to >= a.changed_at)
+"""
+
+
 def recover_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver with missing names, e-mails and phones recovered from older versions, to reach more customers."""
     return history.recover_missing(read_raw_customer(spark, tables_dir))

@@ -119,3 +119,24 @@ def test_long_chain_links_in_few_rounds(spark, caplog):
     assert got == {c: (1, n) for c in ids}
     rounds = [r for r in caplog.records if "linking round" in r.getMessage()]
     assert len(rounds) <= 16
+
+
+def test_a_large_cluster_meets_its_size_in_many_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ids = spark.range(0, 400_000, numPartitions=8)
+        labels = ids.select(F.xxhash64("id").alias("customer_id"), F.when(F.col("id") % 20 > 0, F.lit(1)).otherwise(F.col("id")).alias("label"))
+        found = linking.with_cluster_sizes(labels).withColumn("task", F.spark_partition_id())
+        tasks = found.groupBy("task").agg(F.count_if(F.col("cluster_size") == 380_000).alias("n"), F.max("customer_id")).where("n > 0").collect()
+        assert sum(r["n"] for r in tasks) == 380_000
+        assert len(tasks) >= 4 and max(r["n"] for r in tasks) < 200_000
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
