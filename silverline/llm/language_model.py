@@ -31,9 +31,9 @@ from silverline.sources.tables import read_table
 
 ORDER = 3
 #: A block ends with the slice of text that brings it to this many words.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 #: N-grams that one task adds up, about.
-RANGE_NGRAMS = 3_000_000
+RANGE_NGRAMS = 2_000_000
 #: Weight of the shorter n-gram's probability, in words seen after the context.
 PRIOR = 300.0
 #: Taken off each word's count to leave room for unseen words.
@@ -122,15 +122,18 @@ class Ngrams:
         self.bounds = np.concatenate(([0], np.cumsum(counts + 2)))
         line = np.full(self.bounds[-1], END)
         line[np.arange(len(words)) + 2 * w.rows_of(np.concatenate(([0], np.cumsum(counts)))) + 1] = words
-        keys, ends = [], []
-        for n in range(1, order + 1):
+        keys, numbers, ends = [], [], []
+        for n in range(1, order + 1):  # one length after the other, so that only one is sorted at a time
             grams, at, _ = w.ngram_hashes(line, self.bounds, n)
-            keys.append((grams & ~np.uint64(1)) | np.uint64(n == 1))  # the last bit tells words from longer n-grams
+            grams = (grams & ~np.uint64(1)) | np.uint64(n == 1)  # the last bit tells words from longer n-grams
+            distinct, number = np.unique(grams, return_inverse=True)
+            keys.append(distinct)
+            numbers.append(number.astype(np.int32))
             ends.append(at + n - 1)
-        self.keys, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+        self.keys = np.unique(np.concatenate(keys))
         self.index = np.full((order, len(line)), -1, np.int32)
         for n, at in enumerate(ends):
-            self.index[n, at], numbers = numbers[: len(at)], numbers[len(at) :]
+            self.index[n, at] = np.searchsorted(self.keys, keys[n])[numbers[n]]
 
     def occurrences(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram stands in the texts to learn from; the mark before a text isn't counted by itself."""

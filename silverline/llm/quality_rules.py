@@ -32,9 +32,14 @@ BOILERPLATE = (
     r"(?:^|[^\pL\pN])(?:accept all cookies|we use cookies|cookie policy|privacy policy|terms of use|terms of service|click here|read more|"
     r"sign up|log in|subscribe|enable javascript|lorem ipsum|skip to content|share this|back to top)(?:$|[^\pL\pN])"
 )
+#: Marks that end a sentence, by script: Latin and others, Armenian, Arabic, Syriac, Devanagari,
+#: Burmese, Ethiopic, Mongolian; then those that need no space behind them.
+STOPS, WIDE_STOPS = ".!?…‼‽⁇⁈⁉։؟۔܀܁܂।॥၊။።፧᠃᠉", "。！？｡．"
+#: What may follow them: closing quotes and brackets, emphasis, and references such as [12], [a] or ².
+AFTER = r"(?:[\"'”’“‘»«)\]}*_]| ?\[[\pL\pN][\pL\pN ,–-]{0,11}\]|[⁰¹²³⁴-⁹†‡])*"
 #: A line has to end like a sentence; scripts without such marks pass.
-ENDED = r"(?:[.!?:…。！？।؟۔።][\"'”’“‘»«)\]}]*|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])[\s\pZ]*$"
-SENTENCE = r"[.!?…।؟۔።][\"'”’“‘»«)\]}]*(?:[\s\pZ]|$)|[。！？]"
+ENDED = rf"(?:[{STOPS}{WIDE_STOPS}:]{AFTER}|[\p{{Thai}}\p{{Lao}}\p{{Khmer}}\p{{Myanmar}}\p{{Tibetan}}])[\s\pZ]*$"
+SENTENCE = rf"[{STOPS}]{AFTER}(?:[\s\pZ]|$)|[{WIDE_STOPS}]"
 #: Text with a sentence end for every so many words is prose, though its last sentence may be cut off.
 SENTENCE_WORDS = 40
 #: Menu entries have at most this many words on average, and a menu at least so many entries.

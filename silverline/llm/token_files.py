@@ -77,6 +77,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     )
 
 
+def _one_each(files: DataFrame) -> DataFrame:
+    """``files`` with a task for each; without a number, Spark would put such small rows in one."""
+    return files.repartition(max(1, files.count()))
+
+
 def _open(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
     """A file's integers: mapped into memory where it is local, else read."""
     if isinstance(store, fs.LocalFileSystem):
@@ -102,7 +107,7 @@ def read_token_files(files: DataFrame, folder: str, batch_documents: int = 1000)
                 doc_id = pa.array(found, mask=found == NO_ID)
                 yield pa.RecordBatch.from_arrays([doc_id, pa.array(row["first_token"] + bounds[:-1]), lists], ["doc_id", "start", "ids"])
 
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, ids array<long>")
+    return _one_each(files).mapInArrow(read, "doc_id long, start long, ids array<long>")
 
 
 def summarize_token_files(files: DataFrame, folder: str) -> DataFrame:
@@ -121,7 +126,7 @@ def summarize_token_files(files: DataFrame, folder: str) -> DataFrame:
             columns = [pa.array(found, mask=found == NO_ID), pa.array(row["first_token"] + np.asarray(offsets[:-1])), pa.array(np.diff(offsets)), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("file").mapInArrow(summarize, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _one_each(files).mapInArrow(summarize, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,6 +125,15 @@ def test_quality_rules_remove_menus_and_lines_without_an_end():
     assert cleaned == [""] * 5 + [good] * 6 + texts[11:]
 
 
+def test_quality_rules_keep_cited_and_foreign_sentences():
+    ends = [".[1]", ".[12][a]", ".²", '."[3]', ".**", "։", "؟", "।", "።", "! [4, 5]"]
+    text = "\n".join(" ".join(f"w{k}x{n}" for k in range(16)) + end for n, end in enumerate(ends))
+    menu = "\n".join(f"Page{k} [{k}]" for k in range(60))
+    judged = quality_rules._judge(pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, menu]}))
+    assert judged.column("cleaned").to_pylist() == [text, ""]
+    assert judged.column("kept").to_pylist() == [True, False]
+
+
 def test_classifier_separates_held_out_texts(spark, nothing):
     rng = random.Random(5)
     texts = [(k, " ".join(rng.choices(["alpha", "beta", "gamma"], k=60)) if k % 2 else " ".join(f"x{rng.randint(0, 99)}##" for _ in range(60))) for k in range(200)]
