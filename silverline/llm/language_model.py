@@ -34,6 +34,10 @@ ORDER = 3
 BLOCK_WORDS = 500_000
 #: N-grams that one task adds up, about.
 RANGE_NGRAMS = 2_000_000
+#: Words are told apart by 63 bits of their hash. Longer n-grams take as many as
+#: number the corpus's n-grams and these on top, so that at any size of the corpus
+#: about one in 65,000 shares its count with another.
+SPARE_BITS = 16
 #: Weight of the shorter n-gram's probability, in words seen after the context.
 PRIOR = 300.0
 #: Taken off each word's count to leave room for unseen words.
@@ -114,10 +118,12 @@ class Ngrams:
     """The distinct n-grams of a block, in hash order, and where they stand.
 
     Each text is read with an end mark before and behind it. ``index[k]`` has, for
-    every position, the number of the (k + 1)-gram that ends there, or -1.
+    every position, the number of the (k + 1)-gram that ends there, or -1. Words
+    have the first bit set and follow all longer n-grams, of whose hashes the first
+    ``bits`` bits are used.
     """
 
-    def __init__(self, counts: np.ndarray, vocabulary: bytes, tokens: bytes, order: int):
+    def __init__(self, counts: np.ndarray, vocabulary: bytes, tokens: bytes, order: int, bits: int):
         words = np.cumsum(unsqueeze(vocabulary, "<u8"), dtype=np.uint64)[unsqueeze(tokens, "<u4")]
         self.bounds = np.concatenate(([0], np.cumsum(counts + 2)))
         line = np.full(self.bounds[-1], END)
@@ -125,15 +131,16 @@ class Ngrams:
         keys, numbers, ends = [], [], []
         for n in range(1, order + 1):  # one length after the other, so that only one is sorted at a time
             grams, at, _ = w.ngram_hashes(line, self.bounds, n)
-            grams = (grams & ~np.uint64(1)) | np.uint64(n == 1)  # the last bit tells words from longer n-grams
+            unused = np.uint64(1 if n == 1 else 64 - bits)
+            grams = (grams >> unused << (unused - np.uint64(1))) | np.uint64((n == 1) << 63)
             distinct, number = np.unique(grams, return_inverse=True)
             keys.append(distinct)
             numbers.append(number.astype(np.int32))
             ends.append(at + n - 1)
-        self.keys = np.unique(np.concatenate(keys))
+        self.keys, places = np.unique(np.concatenate(keys), return_inverse=True)
         self.index = np.full((order, len(line)), -1, np.int32)
-        for n, at in enumerate(ends):
-            self.index[n, at] = np.searchsorted(self.keys, keys[n])[numbers[n]]
+        for n, place in enumerate(np.split(places, np.cumsum([*map(len, keys)])[:-1])):
+            self.index[n, ends[n]] = place[numbers[n]]
 
     def occurrences(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram stands in the texts to learn from; the mark before a text isn't counted by itself."""
@@ -146,16 +153,16 @@ class Ngrams:
         return out
 
 
-def _counts(blocks: DataFrame, ranges: int, order: int) -> DataFrame:
+def _counts(blocks: DataFrame, ranges: int, order: int, hash_bits: int) -> DataFrame:
     """For each block and hash range: how often the range's n-grams stand in all
     training texts, in the block's order; ``known`` sums to the words known."""
     bits = ranges.bit_length() - 1
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for frame in frames for row in frame.itertuples()):
-            grams = Ngrams(np.asarray(row.counts), row.vocabulary, row.tokens, order)
+            grams = Ngrams(np.asarray(row.counts), row.vocabulary, row.tokens, order, hash_bits)
             seen = grams.occurrences(np.asarray(row.learn, bool)).astype("<u4")
-            cuts = np.searchsorted(grams.keys >> np.uint64(63 - bits), np.arange(0, 2 * ranges + 1, 2, dtype=np.uint64))
+            cuts = np.searchsorted(grams.keys >> np.uint64(64 - bits), np.arange(ranges + 1, dtype=np.uint64))
             parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             yield pd.DataFrame(
                 {
@@ -171,7 +178,7 @@ def _counts(blocks: DataFrame, ranges: int, order: int) -> DataFrame:
         found, number = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(number, np.concatenate([unsqueeze(x, "<u4") for x in rows["seen"]]), len(found)).astype("<u8")
         cuts = np.cumsum([0, *map(len, keys)])
-        known = [int(((found & np.uint64(1)) & (total > 0)).sum())] + [0] * (len(rows) - 1)
+        known = [int(((found >> np.uint64(63)) & (total > 0)).sum())] + [0] * (len(rows) - 1)
         sums = [squeeze(total[number[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
         return pd.DataFrame({"range": rows["range"], "block": rows["block"], "sums": sums, "known": known})
 
@@ -241,13 +248,15 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     blocks = stored(to_blocks(docs), "lm-blocks")
     sizes = blocks.agg(F.sum("train_tokens").alias("tokens"), F.sum("words").alias("words")).first()
     tokens = sizes["tokens"] or 0
-    ranges = 1 << max(3, ((sizes["words"] or 0) * order // RANGE_NGRAMS).bit_length())
-    counts = stored(_counts(blocks, ranges, order), "lm-counts")
+    ngrams = (sizes["words"] or 0) * order
+    ranges = 1 << max(3, (ngrams // RANGE_NGRAMS).bit_length())
+    hash_bits = min(63, ngrams.bit_length() + SPARE_BITS)
+    counts = stored(_counts(blocks, ranges, order, hash_bits), "lm-counts")
     known = counts.agg(F.sum("known")).first()[0] or 0
 
     def score(found: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         row = next(block.itertuples())
-        grams = Ngrams(np.asarray(row.counts), row.vocabulary, row.tokens, order)
+        grams = Ngrams(np.asarray(row.counts), row.vocabulary, row.tokens, order, hash_bits)
         seen = np.concatenate([unsqueeze(x, "<u8") for x in found.sort_values("range")["sums"]]).astype(float)
         first = grams.bounds[:-1] + 1
         single = np.zeros(grams.bounds[-1])
