@@ -187,6 +187,20 @@ def test_vector_join_finds_close_vectors(spark):
     assert vector_join.link_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [3, 4, 8, 16, 64])
+def test_close_vectors_of_any_length_share_a_filter(size):
+    rng = np.random.default_rng(size)
+    one, other = rng.normal(size=(2, 300, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.981 * one + np.sqrt(1 - 0.981**2) * other
+    codes = [vector_join.Caps(size, 10_000, code) for code in range(vector_join.CODES)]
+    shared = [any(len(np.intersect1d(code.decode(a), code.decode(b))) for code in codes) for a, b in zip(one, near, strict=True)]
+    assert np.mean(shared) >= 0.98
+    assert np.mean([sum(len(code.decode(a)) for code in codes) for a in one]) < 250
+
+
 def test_licence_expressions():
     def read(expression):
         return licenses.evaluate(licenses.to_postfix(expression))[0]
