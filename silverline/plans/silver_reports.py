@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions import cleaning as fc
-from silverline.operators import audit, profiles
+from silverline.operators import audit, profiles, spelling
 from silverline.operators.cleaning import FILLED_COLUMNS, fill_defaults, standardize, valid_versions
 from silverline.operators.dedup import keep_latest
 from silverline.plans.silver import VERSION_ORDER_SQL, raw_to_silver, with_silver
@@ -202,3 +202,9 @@ SELECT a.country AS country_std, count(*) AS customers, min(s.created_at) AS old
 FROM silver s LEFT JOIN country_alias a ON lower(s.country) = lower(a.alias)
 GROUP BY 1
 """)
+
+
+def correct_place_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likely spelling for each misspelt city and country of the silver table."""
+    counts = spelling.spelling_counts(_silver(spark, tables_dir), ["city", "country"], ["", fc.UNKNOWN])
+    return spelling.suggest_spellings(counts)
