@@ -22,7 +22,9 @@ from silverline.sources.tables import read_table
 
 #: Phrases that the basic report counts, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Further phrases, each with the label it adds.
+#: Further phrases, each with the label it adds: names of licences, and the sentences
+#: by which those open that don't name themselves. Of phrases that begin at one word,
+#: the longest counts.
 PHRASES = {
     "apache license": "apache-2.0",
     "apache 2 0": "apache-2.0",
@@ -36,7 +38,18 @@ PHRASES = {
     "affero general public license": "agpl",
     "gnu gpl": "gpl",
     "eclipse public license": "epl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "permission to use copy modify and distribute this software": "isc",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
@@ -156,7 +169,7 @@ def scan_text(text: bytes) -> tuple:
     """The columns after ``doc_id`` for one text (UTF-8)."""
     found = text.translate(FOLD).split()
     line = f" {b' '.join(found).decode('latin-1')} "
-    places, labels, tagged, before, at = [], set(), False, 0, 0
+    places, named, tagged, before, at = [], {}, False, 0, 0
     hits = sorted((end - len(phrase) - 1, phrase) for end, phrase in _automaton().iter(line))
     for start, phrase in hits:
         before += line.count(" ", at, start)
@@ -165,9 +178,9 @@ def scan_text(text: bytes) -> tuple:
         if phrase in BASE_PHRASES:
             places.append((before, BASE_PHRASES[phrase]))
         elif phrase in PHRASES:
-            labels.add(PHRASES[phrase])
+            named[start] = PHRASES[phrase]  # a longer phrase comes after its own beginning
     base = {label for _, label in places}
-    labels |= base
+    labels = base | set(named.values())
     terms = [freedom(label) for label in labels - ({"cc-by"} if any(x.startswith("cc-by-") for x in labels) else set())]
     expressions = []
     for match in EXPRESSION.finditer(text.decode("utf-8", "replace")) if tagged else ():

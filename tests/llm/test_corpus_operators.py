@@ -218,6 +218,34 @@ def test_licence_scan_places(spark, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose", "isc"),
+        ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc"),
+        ("Creative Commons Attribution-ShareAlike 3.0", "cc-by-sa"),
+        ("Creative Commons Attribution 4.0", "cc-by"),
+    ],
+)
+def test_licence_notices_without_a_short_name(notice, label):
+    found = licenses.scan_text(f"Some text.\n{notice} and so on".encode())
+    assert found[5:7] == (label, licenses.freedom(label))
+
+
+def test_licence_places_match_plain_python():
+    rng = random.Random(6)
+    parts = ["cc", "BY", "by", "General", "public", "license", "all", "rights", "Reserved", "sa", "é", "x1", *licenses.BASE_PHRASES]
+    for _ in range(300):
+        text = "".join(rng.choice(parts) + rng.choice([" ", " ", "-", "\n", ", ", "", "_"]) for _ in range(rng.randint(0, 40)))
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(k, label) for k in range(len(found)) for phrase, label in licenses.BASE_PHRASES.items() if found[k : k + phrase.count(" ") + 1] == phrase.split()]
+        starts = [k for k, _ in places]
+        wanted = (len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert licenses.scan_text(text.encode())[:5] == wanted
+
+
 def test_token_files_round_trip(docs, rows, nothing, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     files = token_files.write_token_files(docs, str(tmp_path / "all"), path)
