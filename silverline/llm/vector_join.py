@@ -6,9 +6,11 @@ code: each joins one short codeword per stretch of the vector, so a few hundred
 codewords make millions of directions, and list decoding finds the ones that
 exceed the threshold without trying them all.
 
-Vectors that share a filter are put in one group, and the cosines within each
-group are computed exactly, a large group in blocks on many tasks. Equal vectors
-are one node with a number of copies.
+Vectors that share a filter are put in one group. As the filters are random, a few
+close vectors share none, so a check over all vectors of a label follows and joins
+the groups that such pairs connect. Then the cosines within each group are computed
+exactly, a large group in blocks on many tasks. Equal vectors are one node with a
+number of copies.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.storage import stored
-from silverline.operators.components import component_labels
+from silverline.operators.components import aggregate_per_key, component_labels
 from silverline.sources.tables import read_table
 
 COSINE = 0.98
@@ -36,6 +38,8 @@ CODES, STRETCHES, FILTERS = 12, 3, 3
 DIMENSIONS = 64
 #: Vectors of a group compared with one another or another block in a task.
 BLOCK_VECTORS = 512
+#: Products that the check over all vectors holds at a time.
+CHECKED_PRODUCTS = 1 << 22
 SEED = 11
 
 
@@ -140,6 +144,60 @@ def shared_filters(nodes: DataFrame, size: int, vectors: int) -> DataFrame:
     return held.join(hubs, ["key", "filter"]).where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
 
 
+def in_blocks(rows: DataFrame, keys: list[str], side: Column) -> DataFrame:
+    """``rows`` (with ``node``) once for each pair of blocks (``low``, ``high``) of their
+    group that their own block ``own`` is in. A group of n rows has n / ``side`` blocks;
+    ``side`` may use n. Groups of one row are left out."""
+    sizes = aggregate_per_key(rows.withColumn("_key", F.struct(*keys)), "_key", F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = sizes.select("_key.*", F.ceil(F.col("n") / side).alias("_blocks"))
+    placed = rows.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64("node"), "_blocks"))
+    pairs = placed.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    return pairs.withColumns({"low": F.least("own", "_other"), "high": F.greatest("own", "_other")}).drop("_other", "_blocks")
+
+
+def missed_links(nodes: DataFrame, cosine: float) -> DataFrame:
+    """Pairs (src, dst) of different groups (``label``) that hold close vectors with the same ``key``.
+
+    Every two vectors of a key are compared, in single precision with room for its
+    rounding, so a pair just below ``cosine`` may be among them but none above is left out.
+    Blocks grow with the root of a key's vectors, and so does the number of times each is sent.
+    """
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = [np.frombuffer(x.as_py(), float).astype(np.float32).tobytes() for x in batch.column("unit")]
+            yield batch.set_column(batch.schema.get_field_index("unit"), "unit", pa.array(units, pa.binary()))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        units = np.frombuffer(b"".join(group["unit"]), np.float32).reshape(len(group), -1)
+        own, label = group["own"].to_numpy(), group["label"].to_numpy()
+        first, second = (np.flatnonzero(own == group[side].iat[0]) for side in ("low", "high"))
+        others, least = units[second].T, cosine - (units.shape[1] + 4) * np.finfo(np.float32).eps
+        step = max(1, CHECKED_PRODUCTS // max(1, len(second)))
+        found = [np.zeros((0, 2), np.int64)]
+        for at in range(0, len(first), step):
+            rows, columns = np.nonzero(units[first[at : at + step]] @ others >= least)
+            pairs = np.stack([label[first[at + rows]], label[second[columns]]], axis=1)
+            found.append(np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["src", "dst"])
+
+    rows = nodes.select("node", "key", "size", "label", "unit")
+    rows = rows.mapInArrow(single, rows.schema)
+    pairs = in_blocks(rows, ["key", "size"], F.greatest(F.lit(BLOCK_VECTORS), 16 * F.sqrt("n")))
+    return pairs.groupBy("key", "size", "low", "high").applyInPandas(compare, "src long, dst long")
+
+
+def _reached(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, one row of its component, the same for all of them."""
+    reached = np.full(len(close), -1)
+    for start in range(len(close)):
+        front = np.array([start] if reached[start] < 0 else [], int)
+        while len(front):
+            reached[front] = start
+            front = np.flatnonzero(close[front].any(axis=0) & (reached < 0))
+    return reached
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label): ``n_links``, the other
     rows of its label at a cosine of at least ``cosine``; ``component_id``, the smallest
@@ -147,8 +205,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Null labels, and vectors that are null, empty, zero or hold a null or non-finite
     component, link with nothing. Vectors of different lengths don't link. Equal rows
-    link with each other. No pair below the threshold is linked; a few above may be
-    missed, as filters are random (see the recall test).
+    link with each other. All pairs at or above the threshold are linked, and none below.
     """
     rows = stored(to_nodes(vectors), "vector-rows")
     nodes = rows.where("node is not null").groupBy("node").agg(
@@ -158,25 +215,25 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     links = vectors.sparkSession.createDataFrame([], "src long, dst long")
     for found in nodes.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect():
         links = links.unionByName(shared_filters(nodes, found["size"], found["n"]))
-    groups = stored(component_labels(links), "vector-groups")
-    blocks = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("blocks"))
-    members = groups.join(blocks, "label").join(nodes, "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    grouped = nodes.join(component_labels(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = stored(grouped, "vector-groups")
+    missed = stored(missed_links(grouped, cosine), "vector-missed")
+    joined = component_labels(missed, "label").toDF("label", "_joined")
+    members = grouped.join(joined, "label", "left").withColumn("label", F.coalesce("_joined", "label")).drop("_joined")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         units = np.frombuffer(b"".join(group["unit"]), float).reshape(len(group), -1)
         close = (units @ units.T >= cosine) & (group["key"].to_numpy()[:, None] == group["key"].to_numpy())
         own, node = group["own"].to_numpy(), group["node"].to_numpy()
-        if own.min() != own.max():
+        if group["low"].iat[0] != group["high"].iat[0]:
             close &= own[:, None] != own  # pairs within a block are another task's
         np.fill_diagonal(close, False)
-        least = np.where(close, node, np.iinfo(np.int64).max).min(axis=1)
-        return pd.DataFrame({"src": node, "dst": least, "links": close @ group["copies"].to_numpy()})[close.any(axis=1)]
+        return pd.DataFrame({"src": node, "dst": node[_reached(close)], "links": close @ group["copies"].to_numpy()})[close.any(axis=1)]
 
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pairs = pairs.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     schema = "src long, dst long, links long"
+    pairs = in_blocks(members, ["label"], F.lit(BLOCK_VECTORS))
     linked = stored(pairs.groupBy("label", "low", "high").applyInPandas(compare, schema), "vector-links")
-    labels = component_labels(linked.select("src", "dst"))
+    labels = component_labels(linked.where("src != dst").select("src", "dst"))
     counts = linked.groupBy("src").agg(F.sum("links").alias("links"))
     about = nodes.select("node", "copies").join(labels, "node", "left").join(counts, F.col("node") == F.col("src"), "left")
     about = stored(about.select(F.col("node").alias("_node"), F.coalesce("label", "node").alias("_group"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "vector-about")

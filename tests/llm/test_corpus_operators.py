@@ -187,6 +187,26 @@ def test_vector_join_finds_close_vectors(spark):
     assert vector_join.link_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_join_leaves_out_no_pair(spark):
+    rng = np.random.default_rng(3)
+    one, other = rng.normal(size=(2, 400, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.801 * one + np.sqrt(1 - 0.801**2) * other  # too far apart to share a filter for certain
+    rows = [(2 * k + j, v.tolist(), k % 2) for k, pair in enumerate(zip(one, near, strict=True)) for j, v in enumerate(pair)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_join.link_vectors(table, cosine=0.8).collect()
+    assert [r for r in found if (r["n_links"], r["component_id"]) != (1, r["vec_id"] // 2 * 2)] == []
+
+
+def test_vector_join_follows_chains_of_links(spark):
+    turns = np.radians(10 * np.arange(30))  # each is close to the one before and the one after
+    rows = [(k, [float(np.cos(t)), float(np.sin(t))], 0) for k, t in enumerate(turns)]
+    found = vector_join.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {k: (1 if k in (0, 29) else 2, 0) for k in range(30)}
+
+
 @pytest.mark.parametrize("size", [3, 4, 8, 16, 64])
 def test_close_vectors_of_any_length_share_a_filter(size):
     rng = np.random.default_rng(size)
